@@ -43,4 +43,4 @@ def date_from_text(c: Column, pattern: str = "dd-MM-yyyy") -> Column:
     shape = "^" + pattern.replace("dd", "[0-9]{2}").replace("MM", "[0-9]{2}").replace(
         "yyyy", "[0-9]{4}"
     ) + "$"
-    return F.when(c.rlike(shape), F.try_to_date(c, F.lit(pattern)))
+    return F.when(c.rlike(shape), F.try_to_date(c, pattern))

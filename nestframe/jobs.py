@@ -11,8 +11,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+
+from nestframe.plans import analytics as A
 from nestframe.plans import documents as D
+from nestframe.plans import estimates as E
+from nestframe.plans import intake as I
 from nestframe.plans import queries as Q
+from nestframe.session import fresh_work_dir
+from nestframe.sources.intake import parse_intake_lines as parse_lines
 from nestframe.sources.tables import Registry
 
 # Default parameters of the parameterized jobs.
@@ -82,3 +88,180 @@ def instructors_covering_core(spark: SparkSession, base: str) -> DataFrame:
 def top_enrolled_courses(spark: SparkSession, base: str) -> DataFrame:
     r = Registry(spark, base)
     return Q.top_enrolled_courses(r.courses, r.enrollments, TOP_K)
+
+
+# Registry analytics -----------------------------------------------------------
+
+
+def course_grade_distribution(spark: SparkSession, base: str) -> DataFrame:
+    return A.course_grade_distribution(Registry(spark, base).enrollments)
+
+
+def repeat_enrollments(spark: SparkSession, base: str) -> DataFrame:
+    return A.repeat_enrollments(Registry(spark, base).enrollments)
+
+
+def courses_without_enrollments(spark: SparkSession, base: str) -> DataFrame:
+    r = Registry(spark, base)
+    return A.courses_without_enrollments(r.courses, r.enrollments)
+
+
+def students_without_enrollments(spark: SparkSession, base: str) -> DataFrame:
+    r = Registry(spark, base)
+    return A.students_without_enrollments(r.students, r.enrollments)
+
+
+def cross_department_enrollments(spark: SparkSession, base: str) -> DataFrame:
+    r = Registry(spark, base)
+    return A.cross_department_enrollments(r.enrollments, r.students, r.courses, r.departments)
+
+
+def monthly_enrollments_by_department(spark: SparkSession, base: str) -> DataFrame:
+    r = Registry(spark, base)
+    return A.monthly_enrollments_by_department(r.enrollments, r.courses, r.departments)
+
+
+def instructor_reach(spark: SparkSession, base: str) -> DataFrame:
+    r = Registry(spark, base)
+    return A.instructor_reach(r.instructors, r.courses, r.departments, r.enrollments)
+
+
+def student_credit_totals(spark: SparkSession, base: str) -> DataFrame:
+    r = Registry(spark, base)
+    return A.student_credit_totals(r.students, r.enrollments, r.courses)
+
+
+def course_date_span(spark: SparkSession, base: str) -> DataFrame:
+    r = Registry(spark, base)
+    return A.course_date_span(r.courses, r.enrollments)
+
+
+def course_enrollment_sizes(spark: SparkSession, base: str) -> DataFrame:
+    r = Registry(spark, base)
+    return A.course_enrollment_sizes(r.courses, r.enrollments)
+
+
+def average_course_enrollment(spark: SparkSession, base: str) -> DataFrame:
+    r = Registry(spark, base)
+    return A.average_course_enrollment(r.courses, r.enrollments)
+
+
+def dangling_department_references(spark: SparkSession, base: str) -> DataFrame:
+    r = Registry(spark, base)
+    return A.dangling_department_references(r.departments, r.students, r.courses, r.instructors)
+
+
+def department_name_collisions(spark: SparkSession, base: str) -> DataFrame:
+    return A.department_name_collisions(Registry(spark, base).departments)
+
+
+def department_teaching_pairs(spark: SparkSession, base: str) -> DataFrame:
+    r = Registry(spark, base)
+    return A.department_teaching_pairs(r.instructors, r.courses, r.departments)
+
+
+def courses_by_id_list(spark: SparkSession, base: str) -> DataFrame:
+    r = Registry(spark, base)
+    return A.courses_by_id_list(r.core_requirements, r.courses)
+
+
+def courses_of_instructor(spark: SparkSession, base: str) -> DataFrame:
+    r = Registry(spark, base)
+    return A.courses_of_instructor(r.instructors, r.courses, r.departments, r.enrollments, INSTRUCTOR_ID)
+
+
+def core_overlap_per_instructor(spark: SparkSession, base: str) -> DataFrame:
+    r = Registry(spark, base)
+    return A.core_overlap_per_instructor(r.core_requirements, r.instructors, r.courses, r.departments)
+
+
+def enrollment_dates_as_text(spark: SparkSession, base: str) -> DataFrame:
+    return A.enrollment_dates_as_text(Registry(spark, base).enrollments)
+
+
+def student_enrollment_positions(spark: SparkSession, base: str) -> DataFrame:
+    r = Registry(spark, base)
+    return A.student_enrollment_positions(r.enrollments, r.students)
+
+
+def enrollments_of_student(spark: SparkSession, base: str) -> DataFrame:
+    return A.enrollments_of_student(student_documents(spark, base), STUDENT_ID)
+
+
+def sql_over_documents(spark: SparkSession, base: str) -> DataFrame:
+    return A.names_over_sql(spark, student_documents(spark, base))
+
+
+# Estimates and samples ----------------------------------------------------------
+
+
+def approx_students_per_department(spark: SparkSession, base: str) -> DataFrame:
+    r = Registry(spark, base)
+    return E.approx_students_per_department(r.enrollments, r.courses, r.departments)
+
+
+def approx_course_size_quantiles(spark: SparkSession, base: str) -> DataFrame:
+    r = Registry(spark, base)
+    return E.approx_course_size_quantiles(r.courses, r.enrollments)
+
+
+def frequent_courses(spark: SparkSession, base: str) -> DataFrame:
+    return E.frequent_courses(Registry(spark, base).enrollments)
+
+
+def stratified_enrollment_sample(spark: SparkSession, base: str) -> DataFrame:
+    e = Registry(spark, base).enrollments
+    return E.stratified_sample(e, "course_id", 50, "enrollment_id")
+
+
+# Intake -------------------------------------------------------------------------
+
+
+def _registry_tables(r: Registry) -> dict[str, DataFrame]:
+    return {n: r.table(n) for n in ("departments", "students", "courses", "instructors", "enrollments")}
+
+
+def parse_intake_lines(spark: SparkSession, base: str) -> DataFrame:
+    parsed = parse_lines(Registry(spark, base).upload_lines)
+    return parsed.select("file_name", "line_no", "table_name", "fields", "malformed")
+
+
+def coerce_intake_types(spark: SparkSession, base: str) -> DataFrame:
+    return I.type_violations(spark, parse_lines(Registry(spark, base).upload_lines))
+
+
+def check_text_lengths(spark: SparkSession, base: str) -> DataFrame:
+    return I.length_violations(spark, parse_lines(Registry(spark, base).upload_lines))
+
+
+def check_intake_keys(spark: SparkSession, base: str) -> DataFrame:
+    r = Registry(spark, base)
+    return I.key_violations(parse_lines(r.upload_lines), _registry_tables(r))
+
+
+def check_intake_references(spark: SparkSession, base: str) -> DataFrame:
+    r = Registry(spark, base)
+    return I.reference_violations(parse_lines(r.upload_lines), _registry_tables(r))
+
+
+def intake_violation_report(spark: SparkSession, base: str) -> DataFrame:
+    r = Registry(spark, base)
+    return I.violation_report(spark, parse_lines(r.upload_lines), _registry_tables(r))
+
+
+def intake_validated_load(spark: SparkSession, base: str) -> DataFrame:
+    r = Registry(spark, base)
+    store = fresh_work_dir(spark, "intake-load")
+    return I.validated_load(spark, r.upload_lines, _registry_tables(r), store)
+
+
+def intake_load_resume(spark: SparkSession, base: str) -> DataFrame:
+    """Load the batch with a stop after two tables, then run it again in the same store.
+
+    The second run skips the tables the first one appended and carries on;
+    the result is the second run's report.
+    """
+    r = Registry(spark, base)
+    store = fresh_work_dir(spark, "intake-resume")
+    I.validated_load(spark, r.upload_lines, _registry_tables(r), store, stop_after=2).collect()
+    return I.validated_load(spark, r.upload_lines, _registry_tables(r), store)
