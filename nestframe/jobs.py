@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 from nestframe.plans import analytics as A
+from nestframe.plans import changes as C
 from nestframe.plans import documents as D
 from nestframe.plans import estimates as E
 from nestframe.plans import intake as I
@@ -20,6 +21,7 @@ from nestframe.plans import queries as Q
 from nestframe.session import fresh_work_dir
 from nestframe.sources.intake import parse_intake_lines as parse_lines
 from nestframe.sources.tables import Registry
+from nestframe.streaming import changes as S
 
 # Default parameters of the parameterized jobs.
 COURSE_ID = 30000000001
@@ -265,3 +267,51 @@ def intake_load_resume(spark: SparkSession, base: str) -> DataFrame:
     store = fresh_work_dir(spark, "intake-resume")
     I.validated_load(spark, r.upload_lines, _registry_tables(r), store, stop_after=2).collect()
     return I.validated_load(spark, r.upload_lines, _registry_tables(r), store)
+
+
+# Change feed --------------------------------------------------------------------
+
+
+def _feed(spark: SparkSession, base: str):
+    r = Registry(spark, base)
+    path = r.path("enrollment_changes")
+    return r, path, r.enrollment_changes.schema
+
+
+def late_arriving_changes(spark: SparkSession, base: str) -> DataFrame:
+    return C.late_arriving_changes(Registry(spark, base).enrollment_changes)
+
+
+def out_of_order_changes(spark: SparkSession, base: str) -> DataFrame:
+    return C.out_of_order_changes(Registry(spark, base).enrollment_changes)
+
+
+def stream_distinct_changes(spark: SparkSession, base: str) -> DataFrame:
+    """The feed read as a stream, each change written once to an exactly-once sink, read back."""
+    r, path, schema = _feed(spark, base)
+    work = fresh_work_dir(spark, "distinct-changes")
+    S.run_distinct_changes(S.read_change_stream(spark, path, schema), f"{work}/changes", f"{work}/checkpoint")
+    return S.read_sink(spark, f"{work}/changes", schema)
+
+
+def apply_enrollment_changes(spark: SparkSession, base: str) -> DataFrame:
+    """Current enrollments: the de-duplicated change stream merged into the snapshot."""
+    r, path, schema = _feed(spark, base)
+    work = fresh_work_dir(spark, "apply-changes")
+    S.run_distinct_changes(S.read_change_stream(spark, path, schema), f"{work}/changes", f"{work}/checkpoint")
+    return S.current_enrollments(r.enrollments, S.read_sink(spark, f"{work}/changes", schema))
+
+
+def stream_course_enrollment_counts(spark: SparkSession, base: str) -> DataFrame:
+    r, path, schema = _feed(spark, base)
+    work = fresh_work_dir(spark, "course-counts")
+    state = S.CourseCountState(spark, f"{work}/state", r.enrollments)
+    S.run_course_counts(S.read_change_stream(spark, path, schema), state, f"{work}/checkpoint")
+    return state.counts()
+
+
+def stream_hourly_change_counts(spark: SparkSession, base: str) -> DataFrame:
+    r, path, schema = _feed(spark, base)
+    work = fresh_work_dir(spark, "hourly-changes")
+    S.run_hourly_counts(S.read_change_stream(spark, path, schema), f"{work}/counts", f"{work}/checkpoint")
+    return S.latest_counts(spark, f"{work}/counts")
