@@ -10,6 +10,7 @@ folder named by ``spark.checkpoint.dir`` and return what they read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 from nestframe.plans import analytics as A
@@ -17,9 +18,12 @@ from nestframe.plans import changes as C
 from nestframe.plans import documents as D
 from nestframe.plans import estimates as E
 from nestframe.plans import intake as I
+from nestframe.plans import migration as M
 from nestframe.plans import queries as Q
 from nestframe.session import fresh_work_dir
+from nestframe.sources.collections import Store, collection_scan, collection_write
 from nestframe.sources.intake import parse_intake_lines as parse_lines
+from nestframe.sources.layout import partitioned_collection, read_partition, write_key_table
 from nestframe.sources.tables import Registry
 from nestframe.streaming import changes as S
 
@@ -315,3 +319,51 @@ def stream_hourly_change_counts(spark: SparkSession, base: str) -> DataFrame:
     work = fresh_work_dir(spark, "hourly-changes")
     S.run_hourly_counts(S.read_change_stream(spark, path, schema), f"{work}/counts", f"{work}/checkpoint")
     return S.latest_counts(spark, f"{work}/counts")
+
+
+# Stores and layouts -------------------------------------------------------------
+
+
+def _tables(r: Registry) -> dict[str, DataFrame]:
+    return {n: r.table(n) for n in ("departments", "students", "courses", "instructors", "enrollments")}
+
+
+def registry_to_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Migrate the registry into a fresh Parquet store and count the documents read back."""
+    store = Store(fresh_work_dir(spark, "collections"))
+    return M.migrate(spark, _tables(Registry(spark, base)), store)
+
+
+def documents_json_roundtrip(spark: SparkSession, base: str) -> DataFrame:
+    """The Students collection written as JSON lines and read back with its declared schema."""
+    docs = student_documents(spark, base)
+    store = Store(fresh_work_dir(spark, "json"), "json")
+    collection_write(docs, store, "Students")
+    return collection_scan(spark, store, "Students", docs.schema)
+
+
+def documents_scan_inferred(spark: SparkSession, base: str) -> DataFrame:
+    """The Students collection written as JSON lines and read back with inferred field types."""
+    docs = student_documents(spark, base)
+    store = Store(fresh_work_dir(spark, "json-inferred"), "json")
+    collection_write(docs, store, "Students")
+    return collection_scan(spark, store, "Students")
+
+
+def department_partitioned_courses(spark: SparkSession, base: str) -> DataFrame:
+    """Courses written split by department name; one department's split read back."""
+    docs = course_documents(spark, base)
+    path = f"{fresh_work_dir(spark, 'courses-by-department')}/Courses"
+    partitioned_collection(docs, path, "department")
+    return read_partition(spark, path, docs.schema, "department", DEPARTMENT).select("_id", "name", "credit")
+
+
+def course_member_index(spark: SparkSession, base: str) -> DataFrame:
+    """``key, _id`` pairs of embedded course ids and student documents, written clustered by key."""
+    r = Registry(spark, base)
+    pairs = r.enrollments.join(r.students.select("student_id"), "student_id", "left_semi").select(
+        F.col("course_id").alias("key"), F.col("student_id").alias("_id")
+    )
+    path = f"{fresh_work_dir(spark, 'course-member-index')}/index"
+    write_key_table(pairs, path)
+    return spark.read.parquet(path)
