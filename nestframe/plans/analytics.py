@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from nestframe.functions.columns import date_to_iso
 from nestframe.operators.relate import associate_by_attribute, with_parameters
 from nestframe.plans.documents import with_department_name
-from nestframe.plans.queries import core_coverage, core_lists, course_sizes, enrollment_counts
+from nestframe.plans.queries import core_coverage, core_lists, course_sizes, enrollment_counts, with_course_department
 
 
 def _zero(c: str) -> F.Column:
@@ -53,10 +53,8 @@ def cross_department_enrollments(
     """
     per_pair = enrollments.groupBy("student_id", "course_id").agg(F.count(F.lit(1)).alias("n"))
     s = with_department_name(students.select("student_id", "department_id"), departments)
-    c = with_department_name(courses.select("course_id", "department_id"), departments).select(
-        "course_id", F.col("department").alias("course_department")
-    )
-    rows = per_pair.join(s.select("student_id", "department"), "student_id").join(c, "course_id")
+    rows = with_course_department(per_pair, courses, departments).withColumnRenamed("department", "course_department")
+    rows = rows.join(s.select("student_id", "department"), "student_id")
     same = F.col("department").eqNullSafe(F.col("course_department"))
     return rows.groupBy("department").agg(
         F.sum(F.when(same, F.col("n")).otherwise(0)).cast("bigint").alias("same_name"),
@@ -68,10 +66,9 @@ def monthly_enrollments_by_department(
     enrollments: DataFrame, courses: DataFrame, departments: DataFrame
 ) -> DataFrame:
     """``department, month, enrollments, students`` per course department name and month."""
-    c = with_department_name(courses.select("course_id", "department_id"), departments).select("course_id", "department")
     e = enrollments.select("course_id", "student_id", F.trunc("enrollment_date", "month").alias("month"))
     return (
-        e.join(c, "course_id")
+        with_course_department(e, courses, departments)
         .groupBy("department", "month")
         .agg(F.count(F.lit(1)).alias("enrollments"), F.count_distinct("student_id").alias("students"))
     )
@@ -86,9 +83,9 @@ def instructor_reach(
     name, then each instructor picks up its name's counts: the instructor and
     course sides never pair up row by row.
     """
-    c = with_department_name(courses.select("course_id", "department_id"), departments).select("course_id", "department")
+    c = with_department_name(courses.select("course_id", "department_id"), departments)
     course_counts = c.groupBy("department").agg(F.count(F.lit(1)).alias("courses"))
-    e = enrollments.select("course_id", "student_id").join(c, "course_id")
+    e = with_course_department(enrollments.select("course_id", "student_id"), courses, departments)
     reach = e.groupBy("department").agg(
         F.count(F.lit(1)).alias("enrollments"), F.count_distinct("student_id").alias("students")
     )
@@ -195,7 +192,7 @@ def courses_of_instructor(
     c = with_department_name(courses.select("course_id", "name", "credits", "department_id"), departments)
     c = c.withColumnRenamed("department", "course_department")
     taught = associate_by_attribute(me, c, "department", "course_department")
-    counts = enrollment_counts(enrollments.select("course_id").join(taught.select("course_id"), "course_id", "left_semi"))
+    counts = enrollment_counts(enrollments.select("course_id"))
     out = taught.join(counts, "course_id", "left")
     return out.select(
         F.col("course_id").alias("_id"), "name", F.col("credits").alias("credit"), _zero("num_enrollments")

@@ -15,8 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from nestframe.plans.documents import with_department_name
-from nestframe.plans.queries import course_sizes
+from nestframe.plans.queries import course_sizes, with_course_department
 
 # Relative standard deviation of the distinct-count sketches.
 DISTINCT_RSD = 0.01
@@ -29,8 +28,7 @@ def approx_students_per_department(
     enrollments: DataFrame, courses: DataFrame, departments: DataFrame, rsd: float = DISTINCT_RSD
 ) -> DataFrame:
     """``department, total_students``: approximate distinct students per course department name."""
-    c = with_department_name(courses.select("course_id", "department_id"), departments).select("course_id", "department")
-    e = enrollments.select("course_id", "student_id").join(c, "course_id")
+    e = with_course_department(enrollments.select("course_id", "student_id"), courses, departments)
     return e.groupBy("department").agg(F.approx_count_distinct("student_id", rsd).alias("total_students"))
 
 

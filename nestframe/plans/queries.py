@@ -33,6 +33,18 @@ def courses_with_department(courses: DataFrame, departments: DataFrame) -> DataF
     return with_department_name(courses, departments)
 
 
+def with_course_department(enrollments: DataFrame, courses: DataFrame, departments: DataFrame) -> DataFrame:
+    """Enrollment rows (of existing courses) with their course's department name.
+
+    The plain courses table is joined first and the department names after:
+    the planner sizes each of those lookups correctly, whereas a pre-joined
+    course-name table is estimated as the product of its inputs and can make
+    the enrollments side the one that is broadcast.
+    """
+    e = enrollments.join(courses.select("course_id", "department_id"), "course_id")
+    return with_department_name(e, departments).drop("department_id")
+
+
 # Q1 -------------------------------------------------------------------------
 
 
@@ -85,18 +97,16 @@ def instructor_average_enrollment(
     """``average_enrollment`` over the courses one instructor teaches.
 
     Courses without enrollments count as 0; an instructor teaching nothing
-    gives one null row; an unknown instructor gives no row. Only enrollments of
-    the instructor's courses are counted (a semi-join before the aggregation).
+    gives one null row; an unknown instructor gives no row. Enrollments are
+    counted per course with map-side partial counts, so the join with the
+    instructor's courses sees one row per course.
     """
     me = instructors.filter(F.col("instructor_id") == F.lit(instructor_id))
     me = with_department_name(me.select("instructor_id", "department_id"), departments)
     c = with_department_name(courses.select("course_id", "department_id"), departments)
     c = c.select("course_id", F.col("department").alias("course_department"))
     taught = associate_by_attribute(me, c, "department", "course_department", "left")
-    counts = enrollment_counts(
-        enrollments.select("course_id").join(taught.select("course_id"), "course_id", "left_semi")
-    )
-    rows = taught.join(counts, "course_id", "left")
+    rows = taught.join(enrollment_counts(enrollments.select("course_id")), "course_id", "left")
     return rows.groupBy("instructor_id").agg(
         F.avg(
             F.when(F.col("course_id").isNotNull(), F.coalesce(F.col("num_enrollments"), F.lit(0)))
@@ -136,8 +146,7 @@ def courses_in_department_from_documents(course_docs: DataFrame, department: str
 
 def students_per_department(enrollments: DataFrame, courses: DataFrame, departments: DataFrame) -> DataFrame:
     """``department, total_students``: distinct students per course department name."""
-    c = courses_with_department(courses.select("course_id", "department_id"), departments)
-    e = enrollments.select("course_id", "student_id").join(c.select("course_id", "department"), "course_id")
+    e = with_course_department(enrollments.select("course_id", "student_id"), courses, departments)
     return e.groupBy("department").agg(F.count_distinct("student_id").alias("total_students"))
 
 
