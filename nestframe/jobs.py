@@ -13,11 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+from nestframe.operators import graph as G
 from nestframe.plans import analytics as A
 from nestframe.plans import changes as C
 from nestframe.plans import documents as D
 from nestframe.plans import estimates as E
 from nestframe.plans import intake as I
+from nestframe.plans import learning as L
 from nestframe.plans import migration as M
 from nestframe.plans import queries as Q
 from nestframe.session import fresh_work_dir
@@ -367,3 +369,20 @@ def course_member_index(spark: SparkSession, base: str) -> DataFrame:
     path = f"{fresh_work_dir(spark, 'course-member-index')}/index"
     write_key_table(pairs, path)
     return spark.read.parquet(path)
+
+
+# Graphs and learning ------------------------------------------------------------
+
+
+def student_course_components(spark: SparkSession, base: str) -> DataFrame:
+    r = Registry(spark, base)
+    return G.connected_components(r.students, r.enrollments, "student_id", "course_id")
+
+
+def grade_prediction(spark: SparkSession, base: str) -> DataFrame:
+    return L.predict_grades(Registry(spark, base).enrollments)
+
+
+def course_recommendation(spark: SparkSession, base: str) -> DataFrame:
+    r = Registry(spark, base)
+    return L.recommend_courses(r.enrollments, r.students, r.courses)
