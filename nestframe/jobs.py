@@ -28,6 +28,7 @@ from nestframe.sources.intake import parse_intake_lines as parse_lines
 from nestframe.sources.layout import partitioned_collection, read_partition, write_key_table
 from nestframe.sources.tables import Registry
 from nestframe.streaming import changes as S
+from nestframe.streaming import documents as SD
 
 # Default parameters of the parameterized jobs.
 COURSE_ID = 30000000001
@@ -386,3 +387,13 @@ def grade_prediction(spark: SparkSession, base: str) -> DataFrame:
 def course_recommendation(spark: SparkSession, base: str) -> DataFrame:
     r = Registry(spark, base)
     return L.recommend_courses(r.enrollments, r.students, r.courses)
+
+
+def refresh_documents_from_changes(spark: SparkSession, base: str) -> DataFrame:
+    """Students collection kept current by the change stream, rewriting only touched buckets; read back."""
+    r, path, schema = _feed(spark, base)
+    work = fresh_work_dir(spark, "refresh-documents")
+    refresher = SD.DocumentRefresher(spark, f"{work}/collections", _tables(r), schema)
+    refresher.initialize()
+    SD.run_refresh(S.read_change_stream(spark, path, schema, max_files=None), refresher, f"{work}/checkpoint")
+    return refresher.students()
