@@ -65,8 +65,10 @@ def student_documents(
     """Students collection: ``_id, name, department, enrollments``.
 
     Enrollments are ordered by ``enrollment_id``, repeats kept; a student
-    without enrollments holds ``[]``. An enrollment of an unknown student or
-    course fails the job.
+    without enrollments holds ``[]``. An enrollment of an unknown course fails
+    the job. The parent side is a left join, so a filter on ``_id`` reaches
+    both the students and the enrollments scans; enrollments of unknown
+    students are caught by the migration's reference check before any write.
     """
     base = with_department_name(students.select("student_id", "name", "department_id"), departments)
     base = base.select(F.col("student_id"), "name", "department")
@@ -84,7 +86,6 @@ def student_documents(
         },
         "enrollment_id",
         "enrollments",
-        strict=True,
         max_elements=max_elements,
     )
     return docs.withColumnRenamed("student_id", "_id")
@@ -116,7 +117,8 @@ def course_documents(
     """Courses collection: ``_id, name, department, credit, instructors, enrolled_students``.
 
     The two arrays are aggregated separately (joining both child tables first
-    would multiply them). An enrollment of an unknown course fails the job.
+    would multiply them). Enrollments of unknown courses are caught by the
+    migration's reference check before any write.
     """
     base = with_department_name(courses.select("course_id", "name", "department_id", "credits"), departments)
     base = base.select("course_id", "name", "department", F.col("credits").alias("credit"))
@@ -128,7 +130,6 @@ def course_documents(
         F.col("student_id"),
         "enrollment_id",
         "enrolled_students",
-        strict=True,
         max_elements=max_elements,
     )
     names = instructor_names_by_department(instructors, departments).withColumnRenamed("department", "__dept")

@@ -135,5 +135,25 @@ def test_missing_course_fails_the_documents(spark, e):
     bad = e["enrollments"].unionByName(spark.createDataFrame([(7, 1, 999, "A", date(2025, 1, 1))], ENROLLMENTS))
     with pytest.raises(Exception, match="no parent row"):
         D.enrollment_documents(bad, e["students"], e["courses"]).collect()
-    with pytest.raises(Exception):
+    with pytest.raises(Exception, match="no parent row"):
         D.student_documents(e["students"], e["departments"], bad, e["courses"]).collect()
+
+
+def test_migration_checks_references_before_writing(spark, e):
+    from datetime import date
+
+    from nestframe.plans.migration import MissingReference, migrate
+    from nestframe.session import fresh_work_dir
+    from nestframe.sources.collections import Store, collection_exists
+    from tests.fixtures import ENROLLMENTS
+
+    bad = e["enrollments"].unionByName(spark.createDataFrame([(8, 77, 10, "A", date(2025, 1, 1))], ENROLLMENTS))
+    store = Store(fresh_work_dir(spark, "test-migrate"))
+    with pytest.raises(MissingReference):
+        migrate(spark, {**e, "enrollments": bad}, store)
+    assert not collection_exists(spark, store, "Departments")
+    counts = dict(tuple(r) for r in migrate(spark, e, store).collect())
+    assert counts == {"Departments": 5, "Students": 3, "Courses": 6, "Instructors": 5, "Enrollments": 6}
+    with pytest.raises(FileExistsError):
+        migrate(spark, e, store)
+    assert dict(tuple(r) for r in migrate(spark, e, store, overwrite=True).collect()) == counts
