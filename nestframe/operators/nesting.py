@@ -21,12 +21,12 @@ from nestframe.functions.columns import empty_if_null, required
 
 def collect_ordered(child: DataFrame, key: str, order_by: str, value: Column, name: str) -> DataFrame:
     """``(key, name)``: each key's values as an array ordered by ``order_by``."""
-    pairs = child.select(F.col(key), F.struct(F.col(order_by).alias("o"), value.alias("v")).alias("p"))
+    pairs = child.select(F.col(key), F.struct(F.col(order_by).alias("o"), value.alias("v")).alias("__pair"))
     # Collecting does not shrink rows, so map-side partial lists buy nothing:
     # hash-partition by the key (the one shuffle the grouping needs anyway)
     # and build every list after it, spread over all reduce tasks.
     return pairs.repartition(key).groupBy(key).agg(
-        F.transform(F.array_sort(F.collect_list("p")), lambda p: p["v"]).alias(name)
+        F.transform(F.array_sort(F.collect_list("__pair")), lambda p: p["v"]).alias(name)
     )
 
 

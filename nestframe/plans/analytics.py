@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from nestframe.functions.columns import date_to_iso
 from nestframe.operators.relate import associate_by_attribute, with_parameters
 from nestframe.plans.documents import with_department_name
+from nestframe.sources.collections import sql_over_collections
 from nestframe.plans.queries import core_coverage, core_lists, course_sizes, enrollment_counts, with_course_department
 
 
@@ -254,5 +255,4 @@ def enrollments_of_student(student_docs: DataFrame, student_id: int) -> DataFram
 
 def names_over_sql(spark, student_docs: DataFrame) -> DataFrame:
     """The names of all students, by SQL over the Students collection registered as a view."""
-    student_docs.createOrReplaceTempView("Students")
-    return spark.sql("SELECT name FROM Students")
+    return sql_over_collections(spark, {"Students": student_docs}, "SELECT name FROM Students")

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from nestframe.functions.columns import date_from_text, integer_from_text
+from nestframe.sources.cache import cached
 from nestframe.sources.intake import batch_of, parse_intake_lines
 from nestframe.specs import LOAD_ORDER, SPECS, stored_schema
 
@@ -217,8 +218,7 @@ def validated_load(
 
     Returns ``table_name, status, rows_in, rows_loaded``.
     """
-    parsed = parse_intake_lines(upload_lines).persist()
-    try:
+    with cached(parse_intake_lines(upload_lines)) as parsed:
         counts = {
             r["table_name"]: r["n"]
             for r in parsed.groupBy("table_name").agg(F.count(F.lit(1)).alias("n")).collect()
@@ -251,8 +251,6 @@ def validated_load(
             current[name] = current[name].unionByName(written) if name in current else written
             outcomes.append(TableOutcome(name, "loaded", rows_in, written.count()))
         return spark.createDataFrame([tuple(vars(o).values()) for o in outcomes], LOAD_REPORT_SCHEMA)
-    finally:
-        parsed.unpersist()
 
 
 def _table_violations(spark: SparkSession, mine: DataFrame, registry: dict[str, DataFrame], name: str) -> DataFrame:
