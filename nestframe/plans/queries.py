@@ -117,7 +117,7 @@ def instructor_average_enrollment(
 def instructor_average_enrollment_from_documents(
     instructor_docs: DataFrame, course_docs: DataFrame, instructor_id: int
 ) -> DataFrame:
-    """Q2 over the collections, as one plan (no round trip through the driver)."""
+    """The instructor average over the collections, as one plan (no round trip through the Spark driver)."""
     me = instructor_docs.filter(F.col("_id") == F.lit(instructor_id))
     ids = me.select(F.col("_id").alias("instructor_id"), F.explode_outer(F.array_distinct("courses_taught")).alias("cid"))
     sizes = course_docs.select(F.col("_id").alias("cid"), F.array_size("enrolled_students").alias("n"))

@@ -1,4 +1,7 @@
-"""Small registry tables built in the tests: a regular golden set and an edge set."""
+"""Small registry tables built in the tests: a regular golden set and an edge set.
+
+All names, emails and ids here are made up for the tests.
+"""
 
 from __future__ import annotations
 

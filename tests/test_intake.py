@@ -19,7 +19,7 @@ def _file(name, rows):
 
 
 def intake_batch(spark, extra_enrollment=None):
-    """A clean batch of five files; ``extra_enrollment`` is appended to the enrollments file."""
+    """A clean, made-up batch of five files; ``extra_enrollment`` is appended to the enrollments file."""
     enrollments = [f"{i},{(i - 1) % 5 + 1},{(i - 1) % 5 + 1},A,01-09-2024" for i in range(1, 201)]
     if extra_enrollment is not None:
         enrollments.append(extra_enrollment)
@@ -43,6 +43,7 @@ def empty_registry(spark):
     }
 
 
+# Made-up intake lines for the test, most of them deliberately malformed.
 CASES = [
     ('201,1,1,A,02-03-2025', None),
     ('201,1,1,,02-03-2025', None),

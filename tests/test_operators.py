@@ -13,6 +13,7 @@ from nestframe.sources.intake import lines_from_files, parse_intake_lines, read_
 from nestframe.specs import ENROLLMENTS, STUDENTS
 
 
+# File contents below are made up for the tests, some deliberately malformed.
 def _write(folder, name, text):
     with open(f"{folder}/{name}", "w", encoding="utf-8") as f:
         f.write(text)

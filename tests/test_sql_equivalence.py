@@ -1,4 +1,4 @@
-"""Every job with reference SQL returns the same rows as DuckDB running that SQL."""
+"""Every job stated in SQL returns the same rows as DuckDB running that SQL."""
 
 import pytest
 
