@@ -1,4 +1,4 @@
-"""Helpers that compare Spark results with DuckDB results of reference SQL."""
+"""Helpers that compare Spark results with DuckDB results of the SQL statements of the jobs."""
 
 from __future__ import annotations
 
