@@ -24,20 +24,6 @@ from nestframe.functions.columns import required
 
 # Rows a table may hold before ``with_parameters`` refuses to replicate it.
 MAX_PARAMETER_ROWS = 10_000
-# Rows a lookup table may hold to be copied to every task instead of shuffled.
-MAX_BROADCAST_ROWS = 1_000_000
-
-
-def bounded_broadcast(dim: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``dim`` for broadcast when it holds at most ``max_rows`` rows, else leave it to a shuffle join.
-
-    Spark's static size estimate of a lookup table that is itself a join can
-    exceed the fact table it is joined to, and then the fact side is the one
-    broadcast. Counting the (small) lookup side first gives a proven bound;
-    the count stops after ``max_rows + 1`` rows.
-    """
-    n = dim.limit(max_rows + 1).count()
-    return F.broadcast(dim) if n <= max_rows else dim
 
 
 def lookup_optional(
