@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from nestframe.functions.columns import date_to_iso
+from nestframe.operators.ranking import position_within
 from nestframe.operators.relate import associate_by_attribute, with_parameters
 from nestframe.plans.documents import with_department_name
 from nestframe.sources.collections import sql_over_collections
@@ -225,15 +226,14 @@ def enrollment_dates_as_text(enrollments: DataFrame) -> DataFrame:
 def student_enrollment_positions(enrollments: DataFrame, students: DataFrame) -> DataFrame:
     """``student_id, position, course_id, grade``: each enrollment's place in its student's array.
 
-    Positions come from a window ordered by ``enrollment_id``; the sort is
-    per student and spills to disk for very active students instead of
-    building one array in memory.
+    Positions are ranks by ``enrollment_id`` within the student, computed
+    over range partitions so that a student with a very large share of all
+    enrollments is numbered by many tasks, not one.
     """
     e = enrollments.select("enrollment_id", "student_id", "course_id", "grade").join(
         students.select("student_id"), "student_id", "left_semi"
     )
-    w = Window.partitionBy("student_id").orderBy("enrollment_id")
-    return e.select("student_id", (F.row_number().over(w) - 1).cast("int").alias("position"), "course_id", "grade")
+    return position_within(e, "student_id", "enrollment_id").select("student_id", "position", "course_id", "grade")
 
 
 def enrollments_of_student(student_docs: DataFrame, student_id: int) -> DataFrame:

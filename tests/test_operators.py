@@ -94,3 +94,19 @@ def test_cached_results_are_unchanged(spark):
         assert d.is_cached
         assert sorted(tuple(r) for r in d.groupBy("m").count().collect()) == plain
     assert not df.is_cached
+
+
+def test_positions_when_one_group_dominates(spark):
+    from nestframe.operators.ranking import position_within
+
+    # One key holds most rows, so it is cut into many pieces.
+    rows = [(1, i) for i in range(0, 3000, 3)] + [(k, 10_000 + k) for k in range(2, 40)] + [(5, 7), (5, 2), (None, 4), (None, 1)]
+    df = spark.createDataFrame(rows, "k bigint, o bigint")
+    got = position_within(df, "k", "o", chunk=100).collect()
+    by_key = {}
+    for r in got:
+        by_key.setdefault(r["k"], []).append((r["o"], r["position"]))
+    for k, pairs in by_key.items():
+        pairs.sort()
+        assert [p for _, p in pairs] == list(range(len(pairs))), k
+    assert len(got) == len(rows)
