@@ -34,3 +34,23 @@ def position_within(df: DataFrame, key: str, order: str, name: str = "position",
     return ranked.withColumn(name, (F.col("__offset") + F.col("__local")).cast("int")).drop(
         "__piece", "__local", "__offset", "__k", "__p"
     )
+
+
+def max_before(
+    df: DataFrame, key: str, order: str, value: str, name: str, chunk: int
+) -> DataFrame:
+    """``df`` plus ``name``: the largest ``value`` among rows of the same key with a strictly smaller ``order``.
+
+    Computed in pieces like ``position_within``: a running maximum inside
+    each (key, piece) and, from a small table of per-piece maxima, the
+    maximum over the key's earlier pieces.
+    """
+    cut = df.withColumn("__piece", F.floor(F.col(order) / F.lit(chunk)).cast("bigint"))
+    inside = Window.partitionBy(key, "__piece").orderBy(order).rangeBetween(Window.unboundedPreceding, -1)
+    local = cut.withColumn("__inside", F.max(value).over(inside))
+    tops = cut.groupBy(key, "__piece").agg(F.max(value).alias("__top"))
+    earlier = Window.partitionBy(key).orderBy("__piece").rowsBetween(Window.unboundedPreceding, -1)
+    prefix = tops.select(F.col(key).alias("__k"), F.col("__piece").alias("__p"), F.max("__top").over(earlier).alias("__prefix"))
+    same = local[key].eqNullSafe(prefix["__k"]) & local["__piece"].eqNullSafe(prefix["__p"])
+    joined = local.join(prefix, same)
+    return joined.withColumn(name, F.greatest("__inside", "__prefix")).drop("__piece", "__inside", "__k", "__p", "__prefix")

@@ -110,3 +110,14 @@ def test_positions_when_one_group_dominates(spark):
         pairs.sort()
         assert [p for _, p in pairs] == list(range(len(pairs))), k
     assert len(got) == len(rows)
+
+
+def test_max_before_matches_a_scan(spark):
+    from nestframe.operators.ranking import max_before
+
+    rows = [(1, t, v) for t, v in [(5, 10), (1, 30), (9, 20), (5, 40), (2, 5), (30, 1), (31, 50)]] + [(2, 3, 7), (None, 1, 2), (None, 2, 1)]
+    df = spark.createDataFrame(rows, "k bigint, t bigint, v bigint")
+    got = {(r["k"], r["t"], r["v"]): r["m"] for r in max_before(df, "k", "t", "v", "m", chunk=4).collect()}
+    for k, t, v in rows:
+        earlier = [w for kk, tt, w in rows if kk == k and tt < t]
+        assert got[(k, t, v)] == (max(earlier) if earlier else None)
