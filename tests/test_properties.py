@@ -66,3 +66,28 @@ def test_member_index_finds_the_same_students(spark, registry):
     via_index = sorted(r[0] for r in index.filter(F.col("key") == key).select("_id").collect())
     direct = sorted(r[0] for r in jobs.students_in_course(spark, registry.base).select("student_id").collect())
     assert via_index == direct
+
+
+def test_queries_over_inferred_documents(spark, registry):
+    from nestframe.session import fresh_work_dir
+    from nestframe.sources.collections import Store, collection_scan, collection_write
+
+    r = registry
+    docs = D.build_collections(r.departments, r.students, r.courses, r.instructors, r.enrollments)
+    store = Store(fresh_work_dir(spark, "test-inferred"), "json")
+    for name in ("Students", "Courses", "Instructors"):
+        collection_write(docs[name], store, name)
+    students, courses, instructors = (collection_scan(spark, store, n) for n in ("Students", "Courses", "Instructors"))
+    course = 30000000001
+    assert sorted(tuple(x) for x in Q.students_in_course_from_documents(students, course).collect()) == sorted(
+        tuple(x) for x in Q.students_in_course(r.enrollments, r.students, r.departments, course).collect()
+    )
+    assert normalize(Q.students_per_department_from_documents(courses).collect()) == normalize(
+        Q.students_per_department(r.enrollments, r.courses, r.departments).collect()
+    )
+    assert normalize(Q.top_courses_from_documents(courses, 10).collect()) == normalize(
+        Q.top_enrolled_courses(r.courses, r.enrollments, 10).collect()
+    )
+    assert normalize(Q.instructor_average_enrollment_from_documents(instructors, courses, 40000000001).collect()) == normalize(
+        Q.instructor_average_enrollment(r.instructors, r.courses, r.departments, r.enrollments, 40000000001).collect()
+    )
