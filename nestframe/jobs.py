@@ -184,6 +184,11 @@ def core_overlap_per_instructor(spark: SparkSession, base: str) -> DataFrame:
     return A.core_overlap_per_instructor(r.core_requirements, r.instructors, r.courses, r.departments)
 
 
+def course_companions(spark: SparkSession, base: str) -> DataFrame:
+    """Students the default course shares with each other course."""
+    return A.course_companions(Registry(spark, base).enrollments, COURSE_ID)
+
+
 def enrollment_dates_as_text(spark: SparkSession, base: str) -> DataFrame:
     return A.enrollment_dates_as_text(Registry(spark, base).enrollments)
 

@@ -256,3 +256,16 @@ def enrollments_of_student(student_docs: DataFrame, student_id: int) -> DataFram
 def names_over_sql(spark, student_docs: DataFrame) -> DataFrame:
     """The names of all students, by SQL over the Students collection registered as a view."""
     return sql_over_collections(spark, {"Students": student_docs}, "SELECT name FROM Students")
+
+
+def course_companions(enrollments: DataFrame, course_id: int) -> DataFrame:
+    """``course_id, shared``: for every other course, the distinct students it shares with one course.
+
+    The course's students are found with a filter that reaches the scan, and
+    the other enrollments are kept by a semi-join on those students; no pairs
+    of courses are formed within a student.
+    """
+    members = enrollments.filter(F.col("course_id") == F.lit(course_id)).select("student_id")
+    others = enrollments.filter(F.col("course_id") != F.lit(course_id)).select("student_id", "course_id")
+    shared = others.join(members, "student_id", "left_semi")
+    return shared.groupBy("course_id").agg(F.count_distinct("student_id").alias("shared"))
