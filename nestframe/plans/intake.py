@@ -73,19 +73,32 @@ def malformed_lines(parsed: DataFrame) -> DataFrame:
     return _report(bad, "fields", F.lit(None), F.col("line"))
 
 
-def type_violations(spark: SparkSession, parsed: DataFrame) -> DataFrame:
+def field_violations(spark: SparkSession, parsed: DataFrame) -> DataFrame:
+    """Type and length violations of every field of the well-formed lines, in one pass."""
     f = field_values(spark, parsed)
     v = F.col("value")
-    bad = ((F.col("kind") == "int") & integer_from_text(v).isNull()) | (
-        (F.col("kind") == "date") & date_from_text(v).isNull()
+    kind = F.col("kind")
+    bad_type = ((kind == "int") & integer_from_text(v).isNull()) | ((kind == "date") & date_from_text(v).isNull())
+    too_long = (kind == "text") & (F.length(F.rtrim(v)) > F.col("max_length"))
+    rule = F.when(bad_type, F.lit("type")).when(too_long, F.lit("length"))
+    flagged = f.withColumn("__rule", rule).filter(F.col("__rule").isNotNull())
+    return flagged.select(
+        "table_name",
+        "file_name",
+        "line_no",
+        F.col("__rule").alias("rule"),
+        F.col("column_name").cast("string").alias("column_name"),
+        F.col("fields")[0].alias("row_key"),
+        v.cast("string").alias("value"),
     )
-    return _report(f.filter(bad), "type", F.col("column_name"), v)
+
+
+def type_violations(spark: SparkSession, parsed: DataFrame) -> DataFrame:
+    return field_violations(spark, parsed).filter(F.col("rule") == "type")
 
 
 def length_violations(spark: SparkSession, parsed: DataFrame) -> DataFrame:
-    f = field_values(spark, parsed)
-    bad = (F.col("kind") == "text") & (F.length(F.rtrim(F.col("value"))) > F.col("max_length"))
-    return _report(f.filter(bad), "length", F.col("column_name"), F.col("value"))
+    return field_violations(spark, parsed).filter(F.col("rule") == "length")
 
 
 def registry_keys(registry: dict[str, DataFrame]) -> DataFrame:
@@ -152,8 +165,7 @@ def violation_report(spark: SparkSession, parsed: DataFrame, registry: dict[str,
     """Every violation of the batch, one row per line and rule (and column)."""
     return (
         malformed_lines(parsed)
-        .unionByName(type_violations(spark, parsed))
-        .unionByName(length_violations(spark, parsed))
+        .unionByName(field_violations(spark, parsed))
         .unionByName(key_violations(parsed, registry))
         .unionByName(reference_violations(parsed, registry))
     )
@@ -256,8 +268,7 @@ def validated_load(
 def _table_violations(spark: SparkSession, mine: DataFrame, registry: dict[str, DataFrame], name: str) -> DataFrame:
     out = (
         malformed_lines(mine)
-        .unionByName(type_violations(spark, mine))
-        .unionByName(length_violations(spark, mine))
+        .unionByName(field_violations(spark, mine))
         .unionByName(key_violations(mine, registry))
     )
     if name == "enrollments":
