@@ -231,10 +231,6 @@ def stratified_enrollment_sample(spark: SparkSession, base: str) -> DataFrame:
 # Intake -------------------------------------------------------------------------
 
 
-def _registry_tables(r: Registry) -> dict[str, DataFrame]:
-    return {n: r.table(n) for n in ("departments", "students", "courses", "instructors", "enrollments")}
-
-
 def parse_intake_lines(spark: SparkSession, base: str) -> DataFrame:
     parsed = parse_lines(Registry(spark, base).upload_lines)
     return parsed.select("file_name", "line_no", "table_name", "fields", "malformed")
@@ -250,23 +246,23 @@ def check_text_lengths(spark: SparkSession, base: str) -> DataFrame:
 
 def check_intake_keys(spark: SparkSession, base: str) -> DataFrame:
     r = Registry(spark, base)
-    return I.key_violations(parse_lines(r.upload_lines), _registry_tables(r))
+    return I.key_violations(parse_lines(r.upload_lines), r.relational())
 
 
 def check_intake_references(spark: SparkSession, base: str) -> DataFrame:
     r = Registry(spark, base)
-    return I.reference_violations(parse_lines(r.upload_lines), _registry_tables(r))
+    return I.reference_violations(parse_lines(r.upload_lines), r.relational())
 
 
 def intake_violation_report(spark: SparkSession, base: str) -> DataFrame:
     r = Registry(spark, base)
-    return I.violation_report(spark, parse_lines(r.upload_lines), _registry_tables(r))
+    return I.violation_report(spark, parse_lines(r.upload_lines), r.relational())
 
 
 def intake_validated_load(spark: SparkSession, base: str) -> DataFrame:
     r = Registry(spark, base)
     store = fresh_work_dir(spark, "intake-load")
-    return I.validated_load(spark, r.upload_lines, _registry_tables(r), store)
+    return I.validated_load(spark, r.upload_lines, r.relational(), store)
 
 
 def intake_load_resume(spark: SparkSession, base: str) -> DataFrame:
@@ -277,8 +273,8 @@ def intake_load_resume(spark: SparkSession, base: str) -> DataFrame:
     """
     r = Registry(spark, base)
     store = fresh_work_dir(spark, "intake-resume")
-    I.validated_load(spark, r.upload_lines, _registry_tables(r), store, stop_after=2).collect()
-    return I.validated_load(spark, r.upload_lines, _registry_tables(r), store)
+    I.validated_load(spark, r.upload_lines, r.relational(), store, stop_after=2).collect()
+    return I.validated_load(spark, r.upload_lines, r.relational(), store)
 
 
 # Change feed --------------------------------------------------------------------
@@ -332,14 +328,10 @@ def stream_hourly_change_counts(spark: SparkSession, base: str) -> DataFrame:
 # Stores and layouts -------------------------------------------------------------
 
 
-def _tables(r: Registry) -> dict[str, DataFrame]:
-    return {n: r.table(n) for n in ("departments", "students", "courses", "instructors", "enrollments")}
-
-
 def registry_to_documents(spark: SparkSession, base: str) -> DataFrame:
     """Migrate the registry into a fresh Parquet store and count the documents read back."""
     store = Store(fresh_work_dir(spark, "collections"))
-    return M.migrate(spark, _tables(Registry(spark, base)), store)
+    return M.migrate(spark, Registry(spark, base).relational(), store)
 
 
 def documents_json_roundtrip(spark: SparkSession, base: str) -> DataFrame:
@@ -398,7 +390,7 @@ def refresh_documents_from_changes(spark: SparkSession, base: str) -> DataFrame:
     """Students collection kept current by the change stream, rewriting only touched buckets; read back."""
     r, path, schema = _feed(spark, base)
     work = fresh_work_dir(spark, "refresh-documents")
-    refresher = SD.DocumentRefresher(spark, f"{work}/collections", _tables(r), schema)
+    refresher = SD.DocumentRefresher(spark, f"{work}/collections", r.relational(), schema)
     refresher.initialize()
     SD.run_refresh(S.read_change_stream(spark, path, schema, max_files=None), refresher, f"{work}/checkpoint")
     return refresher.students()

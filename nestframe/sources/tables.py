@@ -78,3 +78,7 @@ class Registry:
 
     def table(self, name: str) -> DataFrame:
         return getattr(self, name)
+
+    def relational(self) -> dict[str, DataFrame]:
+        """The five relational tables by name: departments, students, courses, instructors, enrollments."""
+        return {n: self.table(n) for n in ("departments", "students", "courses", "instructors", "enrollments")}
