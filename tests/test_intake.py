@@ -124,3 +124,26 @@ def test_malformed_lines_match_header_width(spark):
     for r in parsed.select("file_name", "fields", "malformed").collect():
         assert r["malformed"] == (len(r["fields"]) != widths[r["file_name"]])
     assert parsed.filter(F.col("malformed")).count() > 0
+
+
+def test_split_round_trips_random_fields(spark):
+    import io
+    import random
+
+    from nestframe.functions.csv import split_csv_line
+
+    rng = random.Random(7)
+    alphabet = ['a', 'Z', '7', ' ', ',', '"', 'é', 'Σ', '-', "'"]
+    cases = []
+    for _ in range(2000):
+        fields = ["".join(rng.choice(alphabet) for _ in range(rng.randint(0, 6))) for _ in range(rng.randint(1, 6))]
+        buf = io.StringIO()
+        csv.writer(buf, lineterminator="").writerow(fields)
+        line = buf.getvalue()
+        if line == "" or line == '""':
+            continue
+        cases.append((line, fields))
+    df = spark.createDataFrame([(i, line) for i, (line, _) in enumerate(cases)], "i int, line string")
+    got = {r["i"]: list(r["f"]) for r in df.select("i", split_csv_line(F.col("line")).alias("f")).collect()}
+    for i, (line, fields) in enumerate(cases):
+        assert got[i] == fields, line
