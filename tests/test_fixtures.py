@@ -122,6 +122,9 @@ def test_document_forms_agree_with_registry_forms(e):
     assert rows(Q.top_courses_from_documents(docs["Courses"], 3)) == rows(
         Q.top_enrolled_courses(e["courses"], e["enrollments"], 3)
     )
+    assert rows(Q.courses_in_department_from_documents(docs["Courses"], "Bio")) == rows(
+        Q.courses_in_department(e["courses"], e["departments"], "Bio")
+    )
     assert [r[0] for r in rows(Q.instructors_covering_courses_from_documents(docs["Instructors"], [10, 11]))] == [1, 5]
     assert rows(Q.instructors_covering_courses_from_documents(docs["Instructors"], [10, 10])) == []
     assert len(rows(Q.instructors_covering_courses_from_documents(docs["Instructors"], []))) == 5
@@ -157,3 +160,16 @@ def test_migration_checks_references_before_writing(spark, e):
     with pytest.raises(FileExistsError):
         migrate(spark, e, store)
     assert dict(tuple(r) for r in migrate(spark, e, store, overwrite=True).collect()) == counts
+
+
+def test_strict_embedding_fails_on_orphan_children(spark, e):
+    from pyspark.sql import functions as F
+
+    from nestframe.operators.nesting import embed_values
+
+    parents = e["students"].select("student_id")
+    ok = embed_values(parents, e["enrollments"], "student_id", "student_id", F.col("course_id"), "enrollment_id", "c", strict=True)
+    assert ok.filter("student_id = 1").first()["c"] == [10, 10, 30, 20]
+    orphans = e["enrollments"].withColumn("student_id", F.lit(42).cast("bigint"))
+    with pytest.raises(Exception, match="missing student_id"):
+        embed_values(parents, orphans, "student_id", "student_id", F.col("course_id"), "enrollment_id", "c", strict=True).collect()

@@ -91,3 +91,12 @@ def test_queries_over_inferred_documents(spark, registry):
     assert normalize(Q.instructor_average_enrollment_from_documents(instructors, courses, 40000000001).collect()) == normalize(
         Q.instructor_average_enrollment(r.instructors, r.courses, r.departments, r.enrollments, 40000000001).collect()
     )
+
+
+def test_key_table_from_documents_equals_the_registry_pairs(spark, registry):
+    from nestframe.sources.layout import array_key_table
+
+    r = registry
+    docs = D.student_documents(r.students, r.departments, r.enrollments, r.courses)
+    from_docs = array_key_table(docs, "enrollments.course_id")
+    assert normalize(from_docs.collect()) == normalize(jobs.course_member_index(spark, r.base).collect())
