@@ -121,3 +121,19 @@ def test_max_before_matches_a_scan(spark):
     for k, t, v in rows:
         earlier = [w for kk, tt, w in rows if kk == k and tt < t]
         assert got[(k, t, v)] == (max(earlier) if earlier else None)
+
+
+def test_key_ranges_read_every_row_once(spark):
+    import random
+
+    from nestframe.sources.jdbc import key_ranges, ranged_read
+
+    keys = [None, -5, 0, 1, 2, 3, 10, 11, 99, 100, 101, 10**12]
+    table = spark.createDataFrame([(k, f"r{i}") for i, k in enumerate(keys)], "k bigint, v string")
+    rng = random.Random(3)
+    for lower, upper, parts in [(0, 100, 4), (50, 51, 8), (10, 5, 3), (-100, 10**13, 7)] + [
+        (rng.randint(-50, 50), rng.randint(-50, 150), rng.randint(1, 9)) for _ in range(6)
+    ]:
+        got = sorted((r["v"] for r in ranged_read(table, "k", lower, upper, parts).collect()))
+        assert got == sorted(f"r{i}" for i in range(len(keys))), (lower, upper, parts)
+        assert len(key_ranges("k", lower, upper, parts)) <= max(parts, 1)
