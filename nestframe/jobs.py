@@ -22,7 +22,7 @@ from nestframe.plans import intake as I
 from nestframe.plans import learning as L
 from nestframe.plans import migration as M
 from nestframe.plans import queries as Q
-from nestframe.session import fresh_work_dir
+from nestframe.session import ensure_checkpoint_dir, fresh_work_dir
 from nestframe.sources.collections import Store, collection_scan, collection_write
 from nestframe.sources.intake import parse_intake_lines as parse_lines
 from nestframe.sources.jdbc import ranged_read
@@ -232,6 +232,12 @@ def stratified_enrollment_sample(spark: SparkSession, base: str) -> DataFrame:
 # Intake -------------------------------------------------------------------------
 
 
+def _parsed_once(spark: SparkSession, r: Registry) -> DataFrame:
+    """The batch's parsed lines, checkpointed: several checks read them, and they are small."""
+    ensure_checkpoint_dir(spark)
+    return parse_lines(r.upload_lines).checkpoint()
+
+
 def parse_intake_lines(spark: SparkSession, base: str) -> DataFrame:
     parsed = parse_lines(Registry(spark, base).upload_lines)
     return parsed.select("file_name", "line_no", "table_name", "fields", "malformed")
@@ -247,17 +253,17 @@ def check_text_lengths(spark: SparkSession, base: str) -> DataFrame:
 
 def check_intake_keys(spark: SparkSession, base: str) -> DataFrame:
     r = Registry(spark, base)
-    return I.key_violations(parse_lines(r.upload_lines), r.relational())
+    return I.key_violations(_parsed_once(spark, r), r.relational())
 
 
 def check_intake_references(spark: SparkSession, base: str) -> DataFrame:
     r = Registry(spark, base)
-    return I.reference_violations(parse_lines(r.upload_lines), r.relational())
+    return I.reference_violations(_parsed_once(spark, r), r.relational())
 
 
 def intake_violation_report(spark: SparkSession, base: str) -> DataFrame:
     r = Registry(spark, base)
-    return I.violation_report(spark, parse_lines(r.upload_lines), r.relational())
+    return I.violation_report(spark, _parsed_once(spark, r), r.relational())
 
 
 def intake_validated_load(spark: SparkSession, base: str) -> DataFrame:
