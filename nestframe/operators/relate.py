@@ -24,6 +24,20 @@ from nestframe.functions.columns import required
 
 # Rows a table may hold before ``with_parameters`` refuses to replicate it.
 MAX_PARAMETER_ROWS = 10_000
+# Rows a key set may hold to be copied to every task instead of shuffled.
+MAX_BROADCAST_ROWS = 1_000_000
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast when it holds at most ``max_rows`` rows, else leave the join to the planner.
+
+    Used where the small side's size is unknown to the planner (a
+    checkpointed or derived set of keys) and the other side is a large
+    table that should be filtered where it lies rather than shuffled. The
+    count stops after ``max_rows + 1`` rows.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
 
 
 def lookup_optional(

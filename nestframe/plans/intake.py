@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from nestframe.functions.columns import date_from_text, integer_from_text
+from nestframe.operators.relate import bounded_broadcast
 from nestframe.sources.cache import cached
 from nestframe.sources.intake import batch_of, parse_intake_lines
 from nestframe.specs import LOAD_ORDER, SPECS, stored_schema
@@ -123,8 +124,18 @@ def key_violations(parsed: DataFrame, registry: dict[str, DataFrame]) -> DataFra
         .filter(F.col("__n") >= 2)
         .select("__batch", "table_name", "__key", F.lit(True).alias("__repeated"))
     )
-    known = registry_keys(registry).select("table_name", F.col("key").alias("__int"), F.lit(True).alias("__known"))
     keyed = ok.withColumn("__int", integer_from_text(F.col("__key")))
+    # The batch's keys pick out the registry keys they clash with: the
+    # registry is scanned and filtered where it lies (the small batch side
+    # can be broadcast) instead of all its keys being shuffled.
+    wanted = bounded_broadcast(keyed.select("table_name", "__int").filter(F.col("__int").isNotNull()).distinct())
+    known = (
+        registry_keys(registry)
+        .select("table_name", F.col("key").alias("__int"))
+        .join(wanted, ["table_name", "__int"], "left_semi")
+        .distinct()
+        .withColumn("__known", F.lit(True))
+    )
     flagged = keyed.join(repeats, ["__batch", "table_name", "__key"], "left").join(known, ["table_name", "__int"], "left")
     bad = (F.col("__key") == "") | F.col("__repeated").isNotNull() | F.col("__known").isNotNull()
     flagged = flagged.filter(bad).withColumn("__colname", _key_name_of(F.col("table_name")))
@@ -154,7 +165,14 @@ def reference_violations(parsed: DataFrame, registry: dict[str, DataFrame]) -> D
     for pos, column, parent in ((1, "student_id", "students"), (2, "course_id", "courses")):
         refs = lines.withColumn("__text", F.col("fields")[pos]).withColumn("__ref", integer_from_text(F.col("__text")))
         refs = refs.filter(F.col("__ref").isNotNull())
-        in_registry = registry[parent].select(F.col(SPECS[parent].key).alias("__ref"))
+        # Registry keys are kept only where the batch refers to them (a
+        # semi-join driven by the batch side), before the anti-join.
+        in_registry = (
+            registry[parent]
+            .select(F.col(SPECS[parent].key).alias("__ref"))
+            .join(bounded_broadcast(refs.select("__ref").distinct()), "__ref", "left_semi")
+            .distinct()
+        )
         in_batch = batch_keys(parsed, parent).select("__batch", F.col("key").alias("__ref"))
         missing = refs.join(in_registry, "__ref", "left_anti").join(in_batch, ["__batch", "__ref"], "left_anti")
         parts.append(_report(missing, "reference", F.lit(column), F.col("__text")))
