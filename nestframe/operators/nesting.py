@@ -3,8 +3,8 @@
 Children are grouped by parent key with ``collect_list`` over
 ``(order key, value)`` structs and sorted, so array order is the child's key
 order whatever the shuffle order was, and null values are kept (a bare
-``collect_list`` of a value drops nulls). Partial aggregation builds partial
-arrays before the shuffle. A parent without children gets an empty array.
+``collect_list`` of a value drops nulls). Lists are built after one hash
+shuffle on the parent key. A parent without children gets an empty array.
 
 One element per child means a very popular parent makes one very large row;
 ``max_elements`` turns that into an explicit error instead of an oversized
@@ -65,8 +65,7 @@ def _attach(
             F.array_size(arr) > max_elements,
             F.raise_error(F.lit(f"{name}: more than {max_elements} elements in one document")),
         ).otherwise(arr)
-    cols = [c for c in parent.columns]
-    return joined.select(*[F.col(c) for c in cols], arr.alias(name))
+    return joined.select(*[F.col(c) for c in parent.columns], arr.alias(name))
 
 
 def embed_children(

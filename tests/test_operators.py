@@ -137,3 +137,14 @@ def test_key_ranges_read_every_row_once(spark):
         got = sorted((r["v"] for r in ranged_read(table, "k", lower, upper, parts).collect()))
         assert got == sorted(f"r{i}" for i in range(len(keys))), (lower, upper, parts)
         assert len(key_ranges("k", lower, upper, parts)) <= max(parts, 1)
+
+
+def test_element_limit_raises_instead_of_truncating(spark):
+    import pytest
+
+    parent = spark.createDataFrame([(1,), (2,)], "p bigint")
+    child = spark.createDataFrame([(i, 1, i) for i in range(5)] + [(9, 2, 9)], "o bigint, p bigint, v bigint")
+    ok = embed_values(parent, child, "p", "p", F.col("v"), "o", "vs", max_elements=5)
+    assert {r["p"]: len(r["vs"]) for r in ok.collect()} == {1: 5, 2: 1}
+    with pytest.raises(Exception, match="more than 4 elements"):
+        embed_values(parent, child, "p", "p", F.col("v"), "o", "vs", max_elements=4).collect()
