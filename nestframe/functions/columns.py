@@ -44,3 +44,16 @@ def date_from_text(c: Column, pattern: str = "dd-MM-yyyy") -> Column:
         "yyyy", "[0-9]{4}"
     ) + "$"
     return F.when(c.rlike(shape), F.try_to_date(c, pattern))
+
+
+def utc_instant(ntz: Column) -> Column:
+    """A zone-free ``TIMESTAMP_NTZ`` as the instant it names in UTC, whatever the session time zone."""
+    return F.make_timestamp_ltz(
+        F.year(ntz), F.month(ntz), F.dayofmonth(ntz), F.hour(ntz), F.minute(ntz),
+        F.date_part(F.lit("SECOND"), ntz), F.lit("UTC"),
+    )
+
+
+def epoch_micros(ntz: Column) -> Column:
+    """Microseconds since 1970-01-01 00:00 of a zone-free timestamp, free of daylight-saving shifts."""
+    return F.unix_micros(utc_instant(ntz))
