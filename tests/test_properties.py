@@ -100,3 +100,17 @@ def test_key_table_from_documents_equals_the_registry_pairs(spark, registry):
     docs = D.student_documents(r.students, r.departments, r.enrollments, r.courses)
     from_docs = array_key_table(docs, "enrollments.course_id")
     assert normalize(from_docs.collect()) == normalize(jobs.course_member_index(spark, r.base).collect())
+
+
+def test_change_feed_results_ignore_the_session_time_zone(spark, registry):
+    key = "spark.sql.session.timeZone"
+    before = spark.conf.get(key)
+    names = ("late_arriving_changes", "out_of_order_changes", "monthly_enrollments_by_department")
+    results = {}
+    try:
+        for zone in ("UTC", "America/New_York", "Australia/Lord_Howe"):
+            spark.conf.set(key, zone)
+            results[zone] = [normalize(getattr(jobs, n)(spark, registry.base).collect()) for n in names]
+    finally:
+        spark.conf.set(key, before)
+    assert results["UTC"] == results["America/New_York"] == results["Australia/Lord_Howe"]
