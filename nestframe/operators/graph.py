@@ -1,15 +1,19 @@
-"""Connected components of a bipartite graph, by iterative minimum-label propagation.
+"""Connected components of a bipartite graph, by minimum labels with hooking and jumping.
 
 Members (students) and groups (courses) are the nodes; each membership row is
-an edge. Every member starts with its own id as label. One round gives each
-group the smallest label among its members and each member the smallest label
-among its groups; rounds repeat until no label changes, so every member ends
-with the smallest member id of its component.
-
-Each round is two grouped minimums (combined map-side, so a very large group
-costs one partial minimum per task) and two joins. Labels are checkpointed to
-the shared checkpoint folder every round, which keeps the plan short and lets
-a lost executor's work be recomputed from the last round only.
+an edge. Every member starts with its own id as label. In each round
+
+* a group takes the smallest label among its members and offers it to each of
+  them and to the member that each of them has as its label (hooking),
+* then every member takes the label of its label (jumping).
+
+Distances to the smallest id shrink by a factor each round instead of by one
+step, so a chain of a thousand members needs about ten rounds.
+
+All rounds are grouped minimums (combined map-side, so a very large group
+costs one partial minimum per task) and joins. Labels are written to the shared
+work folder every round, which keeps the plan short and lets a lost executor's
+work be recomputed from the last round only.
 """
 
 from __future__ import annotations
@@ -17,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nestframe.session import ensure_checkpoint_dir
+from nestframe.session import Steps
 
 
 def connected_components(
@@ -29,23 +33,26 @@ def connected_components(
     against runaway jobs; when given and reached before convergence, an error
     is raised rather than a partial answer returned.
     """
-    spark = members.sparkSession
-    ensure_checkpoint_dir(spark)
-    links = edges.select(member, group).dropDuplicates([member, group]).checkpoint()
-    labels = members.select(F.col(member), F.col(member).alias("label")).dropDuplicates([member]).checkpoint()
-    rounds = 0
+    steps = Steps(members.sparkSession, "components")
+    links = steps.write(edges.select(F.col(member).alias("m"), F.col(group).alias("g")).distinct(), "links")
+    labels = steps.write(members.select(F.col(member).alias("m")).distinct().withColumn("label", F.col("m")), "labels")
+    rounds, total = 0, None
     while True:
+        lowest = links.join(labels, "m").groupBy("g").agg(F.min("label").alias("offer"))
+        offers = links.join(lowest, "g").groupBy("m").agg(F.min("offer").alias("offer"))
+        offered = labels.join(offers, "m", "left")
+        hooked = (
+            offered.select("m", F.least("label", "offer").alias("label"))
+            .unionByName(offered.filter("offer < label").select(F.col("label").alias("m"), F.col("offer").alias("label")))
+            .groupBy("m")
+            .agg(F.min("label").alias("label"))
+        )
+        above = hooked.select(F.col("m").alias("label"), F.col("label").alias("top"))
+        labels = steps.write(hooked.join(above, "label").select("m", F.col("top").alias("label")), "labels")
+        # Labels only ever fall, so an unchanged sum means that none has changed.
+        before, total = total, labels.agg(F.sum(F.col("label").cast("decimal(38,0)"))).first()[0]
+        if total == before:
+            return labels.select(F.col("m").alias(member), F.col("label").alias("component_id"))
         rounds += 1
-        group_min = links.join(labels, member).groupBy(group).agg(F.min("label").alias("g"))
-        member_min = links.join(group_min, group).groupBy(member).agg(F.min("g").alias("m"))
-        updated = labels.join(member_min, member, "left").select(
-            member,
-            F.least(F.col("label"), F.coalesce(F.col("m"), F.col("label"))).alias("label"),
-            (F.coalesce(F.col("m"), F.col("label")) < F.col("label")).alias("changed"),
-        ).checkpoint()
-        labels = updated.select(member, "label")
-        if updated.filter("changed").isEmpty():
-            break
-        if max_rounds is not None and rounds >= max_rounds:
+        if max_rounds is not None and rounds > max_rounds:
             raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-    return labels.withColumnRenamed("label", "component_id")
