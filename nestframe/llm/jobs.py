@@ -78,9 +78,11 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     def written(spans: str) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
 
-    counts = [F.size(F.filter("certain", lambda s, kind=kind: s.kind == kind)).cast("long").alias(f"n_{kind}") for kind in KINDS]
+    def count(kind: str) -> Column:
+        return F.size(F.filter("certain", lambda s: s.kind == kind)).cast("long").alias(f"n_{kind}")
+
     found = find_personal_data(documents(spark, folder))
-    return found.select("doc_id", *counts, F.sha2(written("certain"), 256).alias("base_sha256"), written("spans").alias("spans"))
+    return found.select("doc_id", *map(count, KINDS), F.sha2(written("certain"), 256).alias("base_sha256"), written("spans").alias("spans"))
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
