@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SEGMENT = 1 << 16
+SEGMENTS_PER_TASK = 128  # 16 MB of memory
 BATCH = 1 << 22
 
 
@@ -81,7 +82,7 @@ def repeat_filter(
                 yield pa.record_batch([pa.array([segment], pa.int32()), pa.array([packed], pa.binary())], names=["segment", "bits"])
 
     sent = rows.mapInArrow(send, "segment int, offsets binary")
-    merged = sent.repartition(F.col("segment")).mapInArrow(merge, "segment int, bits binary")
+    merged = sent.repartition(max(1, bits // SEGMENT // SEGMENTS_PER_TASK), "segment").mapInArrow(merge, "segment int, bits binary")
     out = bytearray(bits // 8)
     for row in merged.collect():
         start = row.segment * (SEGMENT // 8)

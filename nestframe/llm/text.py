@@ -7,6 +7,8 @@ non-ASCII letter, is compared as it stands.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from xxhash import xxh3_64_intdigest
@@ -48,7 +50,9 @@ def shingle_set(text: bytes, size: int) -> np.ndarray:
     return distinct(shingles(word_hashes(text), size))
 
 
-def texts(column: pa.Array) -> list[bytes]:
-    """The UTF-8 bytes of each text of an Arrow column; a null is an empty text."""
+def texts(column: pa.Array) -> Iterator[bytes]:
+    """The UTF-8 bytes of each text of an Arrow column, a few at a time; a null is an empty text."""
     kind = pa.large_binary() if pa.types.is_large_string(column.type) else pa.binary()
-    return column.cast(kind).fill_null(b"").to_pylist()
+    for start in range(0, len(column), 100):
+        for text in column.slice(start, 100).cast(kind).to_pylist():
+            yield text or b""
