@@ -38,6 +38,8 @@ from nestframe.session import Steps
 
 FILTER_BITS = 1 << 29
 HUBS = 32
+SKETCH = ["sketch_0", "sketch_1", "sketch_2", "sketch_3"]
+DESCRIPTION = ["id", "n", "alone", *SKETCH]
 
 
 def shingle_groups(docs: DataFrame, size: int = 4, percent: int = 85, filter_bits: int = FILTER_BITS) -> DataFrame:
@@ -101,16 +103,19 @@ def linked_components(sets: DataFrame, steps: Steps, percent: int, filter_bits:
         # A set stays in a list while another component is there and some set of the sizes there could link with it.
         partner = F.greatest("least", F.expr("n - alone"))
         lists = lists.join(unsettled.filter("low < high and scanned"), "key").filter(can_link(F.col("n"), F.expr("n - alone"), partner, percent))
-        lists = steps.write(lists.select("key", "scans", "id", "n", "alone", "component_id"), "lists")
+        lists = steps.write(lists.select("key", "scans", *DESCRIPTION, "component_id"), "lists")
         if lists.isEmpty():
             return labels
         slot = F.pmod(F.xxhash64("id"), F.lit(hubs))
-        best = F.min(F.struct("alone", "id", "n", "component_id")).alias("hub")
+        best = F.min(F.struct("alone", "id", "n", "component_id", *SKETCH)).alias("hub")
         chosen = steps.write(lists.filter("scans").groupBy("key", slot.alias("slot")).agg(best).select("key", "hub"), "hubs")
+        # Shingles that differ for certain: the unshared ones and those behind different bits of the sketches.
+        flipped = sum((F.bit_count(F.col(part).bitwiseXOR(F.col(f"hub.{part}"))) for part in SKETCH), F.expr("alone + hub.alone"))
+        most = F.floor((F.expr("n + hub.n") - flipped) / 2)
         pairs = (
             lists.join(chosen, "key")
             .filter(F.col("component_id") != F.col("hub.component_id"))
-            .filter(can_link(F.col("n"), F.least(F.expr("n - alone"), F.expr("hub.n - hub.alone")), F.col("hub.n"), percent))
+            .filter(can_link(F.col("n"), most, F.col("hub.n"), percent))
             .select(F.least("id", "hub.id").alias("a"), F.greatest("id", "hub.id").alias("b"))
             .distinct()
         )
@@ -141,7 +146,7 @@ def linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def index_entries(sets: DataFrame, percent: int, filter_bits: int) -> DataFrame:
-    """``key, scans, id, n, alone``: the index keys of each set; linked sets share a key.
+    """``key, scans`` and the ``DESCRIPTION`` of each set: the index keys of each set; linked sets share a key.
 
     Of two linked sets at least one ``scans`` the list of a shared key; the
     other may only be listed there. ``alone`` counts the shingles that no other
@@ -174,11 +179,21 @@ def index_entries(sets: DataFrame, percent: int, filter_bits: int) -> DataFrame:
                     first, second = np.triu_indices(min(singles + 1, len(found)), 1)
                     pairs = shingles(np.stack((found[first], found[second]), 1).ravel(), 2)[::2]
                     keys, scans = np.concatenate((keys, pairs)), np.concatenate((scans, np.ones(len(pairs), dtype=bool)))
-                out.append((keys.view(np.int64), scans, *(np.full(len(keys), value) for value in (set_id, n, alone))))
+                values = (set_id, n, alone, *parity_sketch(found).tolist())
+                out.append((keys.view(np.int64), scans, *(np.full(len(keys), value) for value in values)))
             if out:
-                yield pa.record_batch([pa.array(np.concatenate(part)) for part in zip(*out, strict=True)], names=["key", "scans", "id", "n", "alone"])
+                yield pa.record_batch([pa.array(np.concatenate(part)) for part in zip(*out, strict=True)], names=["key", "scans", *DESCRIPTION])
 
-    return sets.mapInArrow(entries, "key long, scans boolean, id long, n long, alone long")
+    return sets.mapInArrow(entries, "key long, scans boolean, " + ", ".join(f"{name} long" for name in DESCRIPTION))
+
+
+def parity_sketch(shingle_hashes: np.ndarray) -> np.ndarray:
+    """256 bits in four numbers; each shingle flips one of them.
+
+    Two sets differ in at least as many shingles as their sketches differ in bits.
+    """
+    odd = np.bincount((shingle_hashes >> np.uint64(56)).astype(np.int64), minlength=256) & 1
+    return np.packbits(odd.astype(bool)).view(np.int64)
 
 
 def least_overlap(size: int, percent: int) -> int:
