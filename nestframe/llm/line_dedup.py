@@ -19,7 +19,7 @@ from xxhash import xxh3_128_digest
 
 from nestframe.llm.repeats import repeat_filter, suspected
 from nestframe.llm.text import SPACES, texts
-from nestframe.session import ensure_checkpoint_dir
+from nestframe.session import Steps
 
 FILTER_BITS = 1 << 27
 PROBES = 2
@@ -42,7 +42,7 @@ def _low_words(keys: set[bytes | None]) -> np.ndarray:
 
 def repeated_lines(docs: DataFrame, min_length: int = MIN_LENGTH, filter_bits: int = FILTER_BITS) -> DataFrame:
     """``doc_id, dropped``: for each document that loses lines, the digests of the keys it loses."""
-    ensure_checkpoint_dir(docs.sparkSession)
+    steps = Steps(docs.sparkSession, "line-dedup")
     rows = docs.select("doc_id", "text").filter("doc_id is not null")
 
     def distinct_keys(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
@@ -61,10 +61,12 @@ def repeated_lines(docs: DataFrame, min_length: int = MIN_LENGTH, filter_bits: i
                 ids += [doc_id] * int(hits.sum())
             yield pa.record_batch([pa.array(ids, pa.int64()), pa.array(found, pa.binary())], names=["doc_id", "key"])
 
-    lines = rows.mapInArrow(suspects, "doc_id long, key binary").checkpoint()
+    lines = steps.write(rows.mapInArrow(suspects, "doc_id long, key binary"), "suspects")
     repeated = lines.groupBy("key").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).filter("first < last")
+    # Written, so that the join below is not tied to this grouping and Spark can split a very frequent line.
+    repeated = steps.write(repeated.select("key", "first"), "repeated")
     return (
-        lines.join(repeated.select("key", "first"), "key")
+        lines.join(repeated, "key")
         .filter("doc_id > first")
         .groupBy("doc_id")
         .agg(F.collect_set("key").alias("dropped"))

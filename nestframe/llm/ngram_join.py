@@ -100,9 +100,11 @@ def linked_components(sets: DataFrame, steps: Steps, percent: int, filter_bits:
         unsettled = lists.groupBy("key").agg(
             F.min("component_id").alias("low"), F.max("component_id").alias("high"), F.max("scans").alias("scanned"), F.min("n").alias("least")
         )
+        # Written, so that the join below is not tied to this grouping and Spark can split a very long list.
+        unsettled = steps.write(unsettled.filter("low < high and scanned").select("key", "least"), "unsettled")
         # A set stays in a list while another component is there and some set of the sizes there could link with it.
         partner = F.greatest("least", F.expr("n - alone"))
-        lists = lists.join(unsettled.filter("low < high and scanned"), "key").filter(can_link(F.col("n"), F.expr("n - alone"), partner, percent))
+        lists = lists.join(unsettled, "key").filter(can_link(F.col("n"), F.expr("n - alone"), partner, percent))
         lists = steps.write(lists.select("key", "scans", *DESCRIPTION, "component_id"), "lists")
         if lists.isEmpty():
             return labels
