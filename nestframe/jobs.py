@@ -9,6 +9,8 @@ folder named by ``spark.checkpoint.dir`` and return what they read back.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -301,33 +303,44 @@ def out_of_order_changes(spark: SparkSession, base: str) -> DataFrame:
     return C.out_of_order_changes(Registry(spark, base).enrollment_changes)
 
 
-def stream_distinct_changes(spark: SparkSession, base: str) -> DataFrame:
-    """The feed read as a stream, each change written once to an exactly-once sink, read back."""
+# The stream jobs keep their state in ``work``; called again with the same folder,
+# they go on with what has arrived since. By default each call starts afresh.
+
+
+def stream_distinct_changes(spark: SparkSession, base: str, work: str | None = None) -> DataFrame:
+    """The feed read as a stream, each change written once, read back."""
     r, path, schema = _feed(spark, base)
-    work = fresh_work_dir(spark, "distinct-changes")
+    work = work or fresh_work_dir(spark, "distinct-changes")
     S.run_distinct_changes(S.read_change_stream(spark, path, schema), f"{work}/changes", f"{work}/checkpoint")
     return S.read_sink(spark, f"{work}/changes", schema)
 
 
-def apply_enrollment_changes(spark: SparkSession, base: str) -> DataFrame:
-    """Current enrollments: the de-duplicated change stream merged into the snapshot."""
+def apply_enrollment_changes(spark: SparkSession, base: str, work: str | None = None) -> DataFrame:
+    """Merge the change stream into the enrollments and write the current table, read back.
+
+    Each run writes a complete new version below ``work``; readers of an
+    earlier one aren't disturbed.
+    """
     r, path, schema = _feed(spark, base)
-    work = fresh_work_dir(spark, "apply-changes")
+    work = work or fresh_work_dir(spark, "apply-changes")
     S.run_distinct_changes(S.read_change_stream(spark, path, schema), f"{work}/changes", f"{work}/checkpoint")
-    return S.current_enrollments(r.enrollments, S.read_sink(spark, f"{work}/changes", schema))
+    merged = S.current_enrollments(r.enrollments, S.read_sink(spark, f"{work}/changes", schema))
+    version = f"{work}/enrollments/{uuid.uuid4().hex}"
+    merged.write.parquet(version)
+    return spark.read.schema(merged.schema).parquet(version)
 
 
-def stream_course_enrollment_counts(spark: SparkSession, base: str) -> DataFrame:
+def stream_course_enrollment_counts(spark: SparkSession, base: str, work: str | None = None) -> DataFrame:
     r, path, schema = _feed(spark, base)
-    work = fresh_work_dir(spark, "course-counts")
+    work = work or fresh_work_dir(spark, "course-counts")
     state = S.CourseCountState(spark, f"{work}/state", r.enrollments)
     S.run_course_counts(S.read_change_stream(spark, path, schema), state, f"{work}/checkpoint")
     return state.counts()
 
 
-def stream_hourly_change_counts(spark: SparkSession, base: str) -> DataFrame:
+def stream_hourly_change_counts(spark: SparkSession, base: str, work: str | None = None) -> DataFrame:
     r, path, schema = _feed(spark, base)
-    work = fresh_work_dir(spark, "hourly-changes")
+    work = work or fresh_work_dir(spark, "hourly-changes")
     S.run_hourly_counts(S.read_change_stream(spark, path, schema), f"{work}/counts", f"{work}/checkpoint")
     return S.latest_counts(spark, f"{work}/counts")
 

@@ -22,8 +22,6 @@ from pyspark.sql import functions as F
 
 from nestframe.functions.columns import required
 
-# Rows a table may hold before ``with_parameters`` refuses to replicate it.
-MAX_PARAMETER_ROWS = 10_000
 # Rows a key set may hold to be copied to every task instead of shuffled.
 MAX_BROADCAST_ROWS = 1_000_000
 
@@ -90,17 +88,9 @@ def resolve_references(
     return target.join(keys, on=target_key, how="left_semi")
 
 
-def with_parameters(df: DataFrame, parameters: DataFrame, max_rows: int = MAX_PARAMETER_ROWS) -> DataFrame:
-    """Attach every row of a small parameter table to every row of ``df``.
-
-    The parameter table is counted first and replicated only when it holds at
-    most ``max_rows`` rows; a larger one is an error rather than an
-    unbounded broadcast.
-    """
-    n = parameters.limit(max_rows + 1).count()
-    if n > max_rows:
-        raise ValueError(f"parameter table holds more than {max_rows} rows")
-    return df.crossJoin(F.broadcast(parameters))
+def with_parameters(df: DataFrame, parameters: DataFrame) -> DataFrame:
+    """Attach every row of a parameter table to every row of ``df``; a small one is copied to every task."""
+    return df.crossJoin(bounded_broadcast(parameters))
 
 
 def top_k(df: DataFrame, measure: str, k: int, tie_break: Sequence[str | Column]) -> DataFrame:

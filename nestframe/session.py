@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -18,7 +19,7 @@ def shared_work_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
-    if not root and spark.sparkContext.master.startswith("local"):
+    if not root and re.match(r"local(\[|$)", spark.sparkContext.master):
         # A single-machine session has no cluster to share with; a private
         # folder of this process serves.
         root = tempfile.mkdtemp(prefix="nestframe-")

@@ -9,25 +9,30 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+FOLDER = "folder_key"
+
+
+def _folder_key(value: Column) -> Column:
+    """A folder name for each value; Spark's own would mix up the empty text and null."""
+    return F.coalesce(F.concat(F.lit("is "), value.cast("string")), F.lit("null"))
+
+
 def partitioned_collection(df: DataFrame, path: str, column: str, overwrite: bool = False) -> None:
     """Write ``df`` under ``path`` split into one folder per value of ``column`` (null its own folder)."""
-    df.write.mode("overwrite" if overwrite else "errorifexists").partitionBy(column).parquet(path)
+    keyed = df.withColumn(FOLDER, _folder_key(F.col(column)))
+    keyed.write.mode("overwrite" if overwrite else "errorifexists").partitionBy(FOLDER).parquet(path)
 
 
 def read_partition(spark: SparkSession, path: str, schema: T.StructType, column: str, value) -> DataFrame:
-    """The rows of one ``column`` value; only that value's folder is listed and read.
-
-    The schema is given, so partition values keep their declared type whatever
-    the folder names look like.
-    """
-    df = spark.read.schema(schema).parquet(path)
-    test = F.col(column).isNull() if value is None else F.col(column) == F.lit(value)
-    return df.filter(test)
+    """The rows of one ``column`` value; only that value's folder is listed and read."""
+    kind = schema[column].dataType
+    keyed = spark.read.schema(T.StructType([*schema.fields, T.StructField(FOLDER, T.StringType())])).parquet(path)
+    return keyed.filter(F.col(FOLDER) == _folder_key(F.lit(value).cast(kind))).drop(FOLDER)
 
 
 def array_key_table(

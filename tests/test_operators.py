@@ -148,3 +148,39 @@ def test_element_limit_raises_instead_of_truncating(spark):
     assert {r["p"]: len(r["vs"]) for r in ok.collect()} == {1: 5, 2: 1}
     with pytest.raises(Exception, match="more than 4 elements"):
         embed_values(parent, child, "p", "p", F.col("v"), "o", "vs", max_elements=4).collect()
+
+
+def test_csv_fields_keep_all_text(spark):
+    from nestframe.functions.csv import split_csv_line
+
+    long = "x" * 100_000
+    # Made-up lines, some of them damaged on purpose.
+    cases = {
+        '"abc"def,ghi': ['"abc"def', "ghi"],
+        '"a"b",c': ['"a"b"', "c"],
+        '"a,""b""",,': ['a,"b"', "", ""],
+        f'1,"{long}",2': ["1", long, "2"],
+        '"' + '""' * 50_000 + '"': ['"' * 50_000],
+        '"open,x': ['"open', "x"],
+        "": [""],
+    }
+    rows = spark.createDataFrame([(line,) for line in cases], "line string")
+    assert {row.line: row.fields for row in rows.select("line", split_csv_line(F.col("line")).alias("fields")).collect()} == cases
+
+
+def test_layout_tells_empty_from_null(spark, tmp_path):
+    from nestframe.sources.layout import partitioned_collection, read_partition
+
+    rows = spark.createDataFrame([(1, ""), (2, None), (3, "null"), (4, "a/b")], "_id int, department string")
+    partitioned_collection(rows, f"{tmp_path}/rows", "department")
+    for key, value in ((1, ""), (2, None), (3, "null"), (4, "a/b")):
+        assert [row._id for row in read_partition(spark, f"{tmp_path}/rows", rows.schema, "department", value).collect()] == [key]
+
+
+def test_components_of_a_long_chain(spark):
+    from nestframe.operators.graph import connected_components
+
+    members = spark.range(1000).select(F.col("id").alias("student"))
+    edges = members.withColumn("course", F.col("student")).unionByName(members.withColumn("course", F.col("student") + 1))
+    found = connected_components(members, edges, "student", "course", max_rounds=14)
+    assert found.filter("component_id != 0").isEmpty() and found.count() == 1000
