@@ -36,7 +36,7 @@ from nestframe.llm.text import shingle_set, shingles, texts
 from nestframe.operators.graph import connected_components
 from nestframe.session import Steps
 
-FILTER_BITS = 1 << 29
+FILTER_BITS = 1 << 28
 HUBS = 32
 SKETCH = ["sketch_0", "sketch_1", "sketch_2", "sketch_3"]
 DESCRIPTION = ["id", "n", "alone", *SKETCH]

@@ -72,7 +72,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY,
                 bounds = [0, *range(first, total + 1, capacity)]
                 rows += [(doc_id, k, a, b - a, ids[4 * a : 4 * b]) for k, (a, b) in enumerate(zip(bounds, bounds[1:], strict=False))]
                 held += len(ids)
-                if held > 1 << 24:
+                if held > 1 << 22:
                     yield _pieces(rows)
                     rows, held = [], 0
             yield _pieces(rows)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 SEGMENT = 1 << 16
 SEGMENTS_PER_TASK = 128  # 16 MB of memory
-BATCH = 1 << 22
+BATCH = 1 << 21
 
 
 def bit_positions(hashes: np.ndarray, bits: int, probes: int) -> np.ndarray:
