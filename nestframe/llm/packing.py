@@ -141,7 +141,8 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     empty table gives an empty result. A length outside the range is an error.
     """
     steps = Steps(pieces.sparkSession, "packing")
-    pieces = steps.write(pieces, "pieces")
+    columns = pieces.columns
+    pieces = steps.write(pieces.withColumn("__row", F.monotonically_increasing_id()), "pieces")
     counts = {row.length: row["count"] for row in pieces.groupBy("length").count().collect()}
     if counts and (min(counts) < 1 or max(counts) > capacity):
         raise ValueError(f"piece lengths must be from 1 to {capacity}")
@@ -150,10 +151,11 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 
     # Numbers within a length: by hash share first, so that one frequent length is numbered by many tasks.
     shares = max(1, sum(counts.values()) // NUMBERED_ROWS)
-    numbered = pieces.withColumn("__share", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(shares)))
+    # Only the lengths take part; tokens join their places at the end.
+    numbered = pieces.select("__row", "doc_id", "piece", "length").withColumn("__share", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(shares)))
     before = Window.partitionBy("length").orderBy("__share").rowsBetween(Window.unboundedPreceding, -1)
     earlier = numbered.groupBy("length", "__share").count().withColumn("__before", F.coalesce(F.sum("count").over(before), F.lit(0))).drop("count")
-    place_in_share = F.row_number().over(Window.partitionBy("length", "__share").orderBy("doc_id", "piece")) - 1
+    place_in_share = F.row_number().over(Window.partitionBy("length", "__share").orderBy("doc_id", "piece", "__row")) - 1
     numbered = numbered.withColumn("__number", place_in_share).join(earlier, ["length", "__share"])
 
     @F.pandas_udf("sequence_id long, offset long")
@@ -167,5 +169,5 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
             out[rows, 1] = found[:, 3] + within % found[:, 2] * value
         return pd.DataFrame(out, columns=["sequence_id", "offset"])
 
-    placed = numbered.withColumn("__place", place("length", F.col("__number") + F.col("__before")))
-    return placed.select(*pieces.columns, "__place.sequence_id", "__place.offset")
+    placed = numbered.withColumn("__place", place("length", F.col("__number") + F.col("__before"))).select("__row", "__place")
+    return pieces.join(placed, "__row").select(*columns, "__place.sequence_id", "__place.offset")
