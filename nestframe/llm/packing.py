@@ -35,24 +35,24 @@ _PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(
 def byte_bpe(vocabulary: str) -> tiktoken.Encoding:
     """An encoder for a byte-level BPE vocabulary in the JSON form of the ``tokenizers`` library.
 
-    It gives the same ids several times faster. Special tokens are left out, so
-    their names in a text are ordinary text.
+    It gives the same ids several times faster.
     """
     described = json.loads(vocabulary)
-    special = {token["content"] for token in described["added_tokens"]}
+    special = {token["content"]: token["id"] for token in described["added_tokens"]}
     # The vocabulary writes each byte as a printable character: itself, or else the next one from 256 on.
     printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
     others = [byte for byte in range(256) if byte not in printable]
     byte_of = {chr(byte): byte for byte in printable} | {chr(256 + k): byte for k, byte in enumerate(others)}
     ranks = {bytes(byte_of[c] for c in token): k for token, k in described["model"]["vocab"].items() if token not in special}
-    return tiktoken.Encoding("byte-bpe", pat_str=_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("byte-bpe", pat_str=_PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY, separator: int = SEPARATOR) -> DataFrame:
     """``doc_id, piece, start, length, tokens``: the token ids of each text, cut to ``capacity``.
 
     Every text ends with the ``separator`` id; a null or empty text is that id
-    alone. Only longer documents are cut; all their pieces but the first are
+    alone. The name of a special token in a text is that token, as the tokenizer
+    has it. Only longer documents are cut; all their pieces but the first are
     full. ``tokens`` holds little-endian unsigned 32-bit ids. Other columns of
     ``docs`` are ignored; repeated rows are packed as often as they occur.
     """
@@ -66,7 +66,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY,
             rows: list[tuple] = []
             held = 0
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text"), strict=True):
-                ids = encoder.encode_to_numpy(text.as_py() or "").astype("<u4").tobytes() + end
+                ids = encoder.encode_to_numpy(text.as_py() or "", allowed_special="all").astype("<u4").tobytes() + end
                 total = len(ids) // 4
                 first = (total - 1) % capacity + 1
                 bounds = [0, *range(first, total + 1, capacity)]
