@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 
 from nestframe.functions.columns import empty_if_null, required
 
+PIECE = 1_000_000
+
 
 def collect_ordered(child: DataFrame, key: str, order_by: str, value: Column, name: str) -> DataFrame:
     """``(key, name)``: each key's values as an array ordered by ``order_by``."""
@@ -30,6 +32,21 @@ def collect_ordered(child: DataFrame, key: str, order_by: str, value: Column, na
     )
 
 
+def collect_in_pieces(child: DataFrame, key: str, order_by: str, value: Column, name: str, width: int = PIECE) -> DataFrame:
+    """Like ``collect_ordered``, for keys that may hold a large share of all rows.
+
+    The rows of a key are sorted in pieces of ``width`` values of the numeric
+    ``order_by``, each in a task of its own; the last step only strings the
+    finished pieces together, without their order keys.
+    """
+    piece = F.floor(F.col(order_by) / F.lit(width)).alias("__piece")
+    pairs = child.select(F.col(key), piece, F.struct(F.col(order_by).alias("o"), value.alias("v")).alias("__pair"))
+    part = F.transform(F.array_sort(F.collect_list("__pair")), lambda p: p["v"]).alias("__part")
+    parts = pairs.repartition(key, "__piece").groupBy(key, "__piece").agg(part)
+    ordered = F.array_sort(F.collect_list(F.struct("__piece", "__part")))
+    return parts.repartition(key).groupBy(key).agg(F.flatten(F.transform(ordered, lambda p: p["__part"])).alias(name))
+
+
 def _attach(
     parent: DataFrame,
     arrays: DataFrame,
@@ -105,6 +122,6 @@ def embed_values(
     strict: bool = False,
     max_elements: int | None = None,
 ) -> DataFrame:
-    """Nest one value per child as an ordered array; repeats and nulls kept."""
-    arrays = collect_ordered(child, child_key, order_by, value, name)
+    """Nest one value per child as an array ordered by the numeric ``order_by``; repeats and nulls kept."""
+    arrays = collect_in_pieces(child, child_key, order_by, value, name)
     return _attach(parent, arrays, parent_key, child_key, name, null_safe, strict, max_elements)

@@ -19,6 +19,7 @@ is rejected whole, writes nothing, and stops the run.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +30,7 @@ from nestframe.functions.columns import date_from_text, integer_from_text
 from nestframe.operators.relate import bounded_broadcast
 from nestframe.sources.cache import cached
 from nestframe.sources.intake import batch_of, parse_intake_lines
+from nestframe.sources.tables import loaded_rows
 from nestframe.specs import LOAD_ORDER, SPECS, stored_schema
 
 REPORT_COLUMNS = ("table_name", "file_name", "line_no", "rule", "column_name", "row_key", "value")
@@ -225,80 +227,95 @@ LOAD_REPORT_SCHEMA = T.StructType(
 )
 
 
-def load_marker(store: str, table: str, batch: str) -> str:
-    return f"{store}/{table}/batch={batch}"
-
-
 def validated_load(
     spark: SparkSession,
     upload_lines: DataFrame,
     registry: dict[str, DataFrame],
     store: str,
-    batch: str = "intake",
     stop_after: int | None = None,
 ) -> DataFrame:
     """Load the batch into ``store``, parents first, each table all-or-nothing.
 
     A table whose lines break any rule is rejected and nothing of it is
     written; the tables after it do not run, and tables loaded before it stay.
-    Accepted rows are appended as Parquet under ``store/<table>/batch=<batch>``,
-    whose commit marker makes a rerun skip tables already appended (status
-    ``already_loaded``). ``stop_after`` ends the run after that many tables,
-    as a stopped job would.
+    Accepted rows are appended as Parquet below ``store/<table>``, where
+    ``Registry`` finds them, and count as registered for later loads.
+
+    Each table's rows are filed under a fingerprint of its lines. A rerun
+    therefore skips tables already appended (status ``already_loaded``), while
+    new or corrected files are loaded. A write that was cut off has no commit
+    marker; it is ignored and written anew beside it. ``stop_after`` ends the
+    run after that many tables, as a stopped job would.
 
     Returns ``table_name, status, rows_in, rows_loaded``.
     """
     with cached(parse_intake_lines(upload_lines)) as parsed:
-        counts = {
-            r["table_name"]: r["n"]
-            for r in parsed.groupBy("table_name").agg(F.count(F.lit(1)).alias("n")).collect()
-        }
+        line = F.xxhash64("file_name", "line_no", "line").cast("decimal(20,0)")
+        tables = parsed.groupBy("table_name").agg(F.count(F.lit(1)).alias("n"), F.sum(line).alias("fingerprint"))
+        batches = {r["table_name"]: (r["n"], f"{int(r['fingerprint']) % 2**64:016x}") for r in tables.collect()}
         current = dict(registry)
         outcomes: list[TableOutcome] = []
         stopped = False
         for i, spec in enumerate(LOAD_ORDER):
             name = spec.name
-            rows_in = int(counts.get(name, 0))
-            target = load_marker(store, name, batch)
-            appended = _read_if_committed(spark, target, spec)
+            rows_in, batch = batches.get(name, (0, ""))
             if stopped or (stop_after is not None and i >= stop_after):
                 outcomes.append(TableOutcome(name, "not_run", rows_in, 0))
                 continue
+            _add(current, name, loaded_rows(spark, store, name))
+            if not rows_in:
+                outcomes.append(TableOutcome(name, "loaded", 0, 0))
+                continue
+            appended = loaded_rows(spark, store, name, batch)
             if appended is not None:
-                current[name] = current[name].unionByName(appended) if name in current else appended
                 outcomes.append(TableOutcome(name, "already_loaded", rows_in, appended.count()))
                 continue
             mine = parsed.filter(F.col("table_name") == name)
-            before = {k: v for k, v in current.items()}
-            violations = _table_violations(spark, mine, before, name)
-            if not violations.isEmpty():
+            if not _table_violations(spark, mine, current, name).isEmpty():
                 outcomes.append(TableOutcome(name, "rejected", rows_in, 0))
                 stopped = True
                 continue
-            rows = typed_rows(mine, name)
-            rows.write.mode("errorifexists").parquet(target)
-            written = spark.read.schema(stored_schema(spec)).parquet(target)
-            current[name] = current[name].unionByName(written) if name in current else written
+            typed_rows(mine, name).write.parquet(f"{store}/{name}/batch={batch}/attempt={uuid.uuid4().hex}")
+            written = loaded_rows(spark, store, name, batch)
+            _add(current, name, written)
             outcomes.append(TableOutcome(name, "loaded", rows_in, written.count()))
         return spark.createDataFrame([tuple(vars(o).values()) for o in outcomes], LOAD_REPORT_SCHEMA)
 
 
+def _add(tables: dict[str, DataFrame], name: str, rows: DataFrame | None) -> None:
+    if rows is not None:
+        tables[name] = tables[name].unionByName(rows) if name in tables else rows
+
+
+def repeated_keys(parsed: DataFrame) -> DataFrame:
+    """Lines whose key is on another line of the same table, in whatever folder and spelling (``7`` and ``07``)."""
+    keyed = well_formed(parsed).withColumn("__int", integer_from_text(F.col("fields")[0]))
+    repeats = keyed.groupBy("table_name", "__int").count().filter("count > 1").drop("count")
+    lines = keyed.join(repeats, ["table_name", "__int"], "left_semi")
+    return _report(lines, "key", _key_name_of(F.col("table_name")), F.col("fields")[0])
+
+
+def unstorable_values(parsed: DataFrame, name: str) -> DataFrame:
+    """Integers of table ``name`` that are too large for their registry column."""
+    schema = stored_schema(SPECS[name])
+    values = [
+        F.when(integer_from_text(F.col("fields")[i]).try_cast(schema[c.name].dataType).isNull(), F.struct(F.lit(c.name).alias("name"), F.col("fields")[i].alias("value")))
+        for i, c in enumerate(SPECS[name].columns)
+        if c.kind == "int"
+    ]
+    flagged = well_formed(parsed).withColumn("__bad", F.coalesce(*values)).filter(F.col("__bad").isNotNull())
+    return _report(flagged, "type", F.col("__bad.name"), F.col("__bad.value"))
+
+
 def _table_violations(spark: SparkSession, mine: DataFrame, registry: dict[str, DataFrame], name: str) -> DataFrame:
     out = (
         malformed_lines(mine)
         .unionByName(field_violations(spark, mine))
+        .unionByName(unstorable_values(mine, name))
         .unionByName(key_violations(mine, registry))
+        .unionByName(repeated_keys(mine))
     )
     if name == "enrollments":
         # Parents loaded earlier in this run are already part of ``registry``.
         out = out.unionByName(reference_violations(mine, registry))
     return out
-
-
-def _read_if_committed(spark: SparkSession, path: str, spec) -> DataFrame | None:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hadoop_path):
-        return None
-    return spark.read.schema(stored_schema(spec)).parquet(path)

@@ -10,6 +10,8 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from nestframe.specs import SPECS, stored_schema
+
 REGISTRY_TABLES = (
     "departments",
     "students",
@@ -31,18 +33,34 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base, name))
 
 
+def finished_writes(spark: SparkSession, pattern: str) -> list[str]:
+    """The folders matching ``pattern`` whose write was finished."""
+    marker = spark._jvm.org.apache.hadoop.fs.Path(f"{pattern}/_SUCCESS")
+    found = marker.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(marker)
+    return sorted(str(status.getPath().getParent()) for status in found or [])
+
+
+def loaded_rows(spark: SparkSession, store: str, name: str, batch: str = "*") -> DataFrame | None:
+    """The rows of a registry table that intake loads appended to ``store``; None if there are none."""
+    folders = finished_writes(spark, f"{store}/{name}/batch={batch}/attempt=*")
+    return spark.read.schema(stored_schema(SPECS[name])).parquet(*folders) if folders else None
+
+
 class Registry:
-    """Lazy handles on the registry tables of one folder."""
+    """Lazy handles on the registry tables of one folder, with the rows that intake loads appended to ``store``."""
 
-    def __init__(self, spark: SparkSession, base: str):
+    def __init__(self, spark: SparkSession, base: str, store: str | None = None):
         self.spark = spark
         self.base = base
+        self.store = store
 
     def path(self, name: str) -> str:
         return table_path(self.base, name)
 
     def _read(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.base, name)
+        rows = read_table(self.spark, self.base, name)
+        appended = loaded_rows(self.spark, self.store, name) if self.store and name in SPECS else None
+        return rows if appended is None else rows.unionByName(appended)
 
     @cached_property
     def departments(self) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from nestframe.plans import intake as I
 from nestframe.session import fresh_work_dir
 from nestframe.sources.intake import parse_intake_lines
+from nestframe.sources.tables import Registry, finished_writes, loaded_rows
 from tests.conftest import data_root
 from tests.fixtures import COURSES, DEPARTMENTS, ENROLLMENTS, INSTRUCTORS, STUDENTS
 
@@ -87,7 +88,7 @@ def test_load_stops_at_first_rejected_table(spark):
         "instructors": ("loaded", 1, 1),
         "enrollments": ("rejected", 201, 0),
     }
-    written = spark.read.parquet(f"{store}/instructors/batch=intake").first()
+    written = spark.read.parquet(f"{store}/instructors").first()
     assert written["name"] == "Dr. Ward, Ann"
 
 
@@ -101,6 +102,45 @@ def test_rejected_parent_stops_the_rest_and_rerun_resumes(spark):
     assert spark.read.parquet(f"{store}/students").count() == 5
 
 
+def load_statuses(spark, lines, store, registry=None):
+    return [r["status"] for r in I.validated_load(spark, lines, registry or empty_registry(spark), store).collect()]
+
+
+@pytest.mark.parametrize(
+    "file,line",
+    [
+        ("in/b1/courses-0001.csv", "05,again,1,3"),  # key 5 in another spelling
+        ("in/b2/courses-0001.csv", "5,again,1,3"),  # key 5 in another folder
+        ("in/b1/courses-0001.csv", "6,big,1,3000000000"),  # more credits than the column holds
+    ],
+)
+def test_rows_that_cannot_be_stored_reject_the_table(spark, file, line):
+    extra = [(file, 1, "course_id,name,department_id,credits")] * file.startswith("in/b2") + [(file, 9, line)]
+    lines = intake_batch(spark).unionByName(spark.createDataFrame(extra, LINES))
+    assert load_statuses(spark, lines, fresh_work_dir(spark, "test-unstorable"))[2:] == ["rejected", "not_run", "not_run"]
+
+
+def test_second_batch_is_loaded_and_readable(spark):
+    store = fresh_work_dir(spark, "test-two-batches")
+    assert load_statuses(spark, intake_batch(spark), store) == ["loaded"] * 5
+    more = spark.createDataFrame(_file("in/b2/students-0001.csv", ["student_id,name,department_id,email", "6,s6,1,s6@x.org"]), LINES)
+    assert load_statuses(spark, more, store) == ["loaded"] * 5
+    clash = spark.createDataFrame(_file("in/b3/students-0001.csv", ["student_id,name,department_id,email", "6,other,1,o@x.org"]), LINES)
+    assert load_statuses(spark, clash, store)[1] == "rejected"
+    base = f"{data_root()}/sf0.001"
+    assert Registry(spark, base, store).students.count() == Registry(spark, base).students.count() + 6
+
+
+def test_write_cut_off_half_way_is_repeated(spark):
+    store = fresh_work_dir(spark, "test-cut-off")
+    I.validated_load(spark, intake_batch(spark), empty_registry(spark), store, stop_after=2).collect()
+    [folder] = finished_writes(spark, f"{store}/students/batch=*/attempt=*")
+    marker = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/_SUCCESS")
+    marker.getFileSystem(spark._jsc.hadoopConfiguration()).delete(marker, False)
+    assert load_statuses(spark, intake_batch(spark), store) == ["already_loaded"] + ["loaded"] * 4
+    assert loaded_rows(spark, store, "students").count() == 5
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_split_matches_python_csv(spark, folder):
     lines = spark.read.parquet(f"{data_root()}/{folder}/upload_lines.parquet")

@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import functions as F
 
 from nestframe.operators import integrity as C
-from nestframe.operators.nesting import embed_values
+from nestframe.operators.nesting import collect_in_pieces, embed_values
 from nestframe.operators.relate import lookup_required, resolve_references, with_parameters
 from nestframe.sources.cache import cached
 from nestframe.sources.intake import lines_from_files, parse_intake_lines, read_csv_table
@@ -184,3 +184,10 @@ def test_components_of_a_long_chain(spark):
     edges = members.withColumn("course", F.col("student")).unionByName(members.withColumn("course", F.col("student") + 1))
     found = connected_components(members, edges, "student", "course", max_rounds=14)
     assert found.filter("component_id != 0").isEmpty() and found.count() == 1000
+
+
+def test_values_of_one_key_span_many_pieces(spark):
+    rows = [(1 if k % 3 else 2, k, None if k % 7 == 0 else k * 2) for k in range(-20, 200)]
+    child = spark.createDataFrame(rows, "p bigint, o bigint, v bigint").repartition(5)
+    got = {r["p"]: r["vs"] for r in collect_in_pieces(child, "p", "o", F.col("v"), "vs", width=10).collect()}
+    assert got == {p: [v for own, _, v in rows if own == p] for p in (1, 2)}
