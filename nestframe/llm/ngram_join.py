@@ -172,7 +172,7 @@ def index_entries(sets: DataFrame, percent: int, filter_bits: int) -> DataFrame:
                 found = found[suspected(shared.value, found, filter_bits, 1)]
                 alone = n - len(found)
                 singles = prefix_length(n, percent) - alone
-                if singles < 1 or least_overlap(n, percent) == n:  # so small a set links only with its copies
+                if singles < 1 or 100 * n < percent * (n + 1):  # so small a set links only with its copies
                     continue
                 keys, scans = found[:singles], np.full(singles, n > boundary)
                 if n <= boundary:
