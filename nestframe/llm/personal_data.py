@@ -3,10 +3,13 @@
 Patterns give the certain spans. What merely looks like such data (an address
 in another spelling, a number without its prefix) is decided by a skip-chain
 conditional random field over all look-alikes of a document: each has a
-potential for its shape, neighbours share one, and so do distant occurrences of
-the same digits or the same address, so that one certain span carries its label
-to its repetitions. Loopy belief propagation settles the labels. The potentials
-of shapes and neighbours are learned piecewise, from counts over all documents.
+potential for its shape, neighbours share one, and every repetition of the
+digits or the address of a certain span shares one with that span, so that it
+carries its label to all of them. Loopy belief propagation settles the labels.
+The potentials of shapes and neighbours are learned piecewise from the certain
+spans of all documents. What no pattern confirms teaches nothing: it may be
+such data or not, and a document's result must not depend on how much of it
+other documents hold.
 """
 
 from __future__ import annotations
@@ -23,7 +26,7 @@ from pyspark.sql import functions as F
 KINDS = ["email", "ip", "card", "phone"]
 OTHER = len(KINDS)
 
-UNLABELLED = 0.2  # how much a look-alike that no pattern confirms counts as a counter-example
+UNTYPICAL = 0.5  # share of look-alikes taken to have the shape and neighbours of any kind, not of their own
 AGREEMENT = 3.0  # log-potential of equal labels for repeated data
 ROUNDS = 10
 SAME_DIGITS = 7  # numbers are repetitions if their last digits agree
@@ -89,10 +92,17 @@ def lookalikes(text: str, certain: list[tuple[int, int, int]]) -> list[tuple[int
 
 
 def shape(value: str) -> str:
-    """A short description: address or number, how many digits, and which signs."""
-    digits = sum(map(str.isdecimal, value))
-    signs = "".join(sign for sign in "@+(.- " if sign in value)
-    return f"{min(digits, 20)}{signs}"
+    """A short description: address, or how many digits."""
+    return "@" if "@" in value else str(min(sum(map(str.isdecimal, value)), 20))
+
+
+def shapes_when_repeated(value: str) -> set[str]:
+    """The shapes of a certain span and of what is left of it without its first groups of digits, such as a prefix."""
+    if "@" in value:
+        return {"@"}
+    groups = re.findall("[0-9]+", value)
+    rests = {"".join(groups[k:]) for k in range(len(groups))}
+    return {shape(rest) for rest in rests if len(rest) >= SAME_DIGITS}
 
 
 def identity(value: str) -> str:
@@ -103,31 +113,45 @@ def identity(value: str) -> str:
 
 
 def learn(docs: DataFrame) -> tuple[dict[str, np.ndarray], np.ndarray]:
-    """Log-potentials of shapes and of neighbouring labels, from counts over all texts."""
+    """Log-potentials of shapes and of neighbouring labels, from the certain spans of all texts."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shapes: Counter = Counter()
+        seen: Counter = Counter()
         for batch in batches:
             for text in batch.column("text").to_pylist():
                 before = None
-                for start, end, kind in lookalikes(text or "", certain_spans(text or "")):
-                    label = OTHER if kind is None else kind
-                    shapes[shape(text[start:end]), label] += 1
+                for start, end, kind in sorted((start, end, kind) for kind, start, end in certain_spans(text or "")):
+                    seen.update((name, kind) for name in shapes_when_repeated(text[start:end]))
                     if before is not None:
-                        shapes[f"after {before}", label] += 1
-                    before = label
-        rows = [(name, label, n) for (name, label), n in shapes.items()]
+                        seen[f"after {before}", kind] += 1
+                    before = kind
+        rows = [(name, label, n) for (name, label), n in seen.items()]
         yield pa.record_batch([pa.array([row[k] for row in rows], kind) for k, kind in enumerate((pa.string(), pa.int32(), pa.int64()))], names=["feature", "label", "n"])
 
-    # Shapes are few by construction: up to 21 counts of digits and six signs.
+    # Shapes are few by construction: addresses and up to 21 counts of digits.
     rows = docs.select("text").mapInArrow(count, "feature string, label int, n long").groupBy("feature", "label").agg(F.sum("n").alias("n")).collect()
     counts: dict[str, np.ndarray] = {}
     for row in rows:
-        counts.setdefault(row.feature, np.ones(OTHER + 1))[row.label] += row.n * (UNLABELLED if row.label == OTHER else 1)
-    potentials = {name: np.log(n / n.sum()) for name, n in counts.items()}
-    overall = np.log(sum((n for name, n in counts.items() if name.startswith("after")), np.ones(OTHER + 1)))
-    neighbours = np.array([potentials.get(f"after {label}", overall) - overall for label in range(OTHER + 1)])
-    return potentials, 0.5 * (neighbours - neighbours.mean())
+        counts.setdefault(row.feature, np.zeros(len(KINDS)))[row.label] += row.n
+    after = np.array([counts.pop(f"after {kind}", np.zeros(len(KINDS))) for kind in range(len(KINDS))])
+    potentials = dict(zip(counts, typical(np.array([*counts.values()])), strict=True)) if counts else {}
+    neighbours = np.zeros((OTHER + 1, OTHER + 1))
+    neighbours[:OTHER, :OTHER] = 0.5 * typical(after)[:, :OTHER]
+    return potentials, neighbours
+
+
+def typical(counts: np.ndarray) -> np.ndarray:
+    """How much more often than the average kind each kind (column) has each feature (row), as log-potentials of all labels.
+
+    Only shares count, so that more text of the same sort changes nothing.
+    ``UNTYPICAL`` bounds them from below; kinds without any count and the label
+    of other text are neutral.
+    """
+    total = counts.sum(axis=0)
+    shares = counts / np.maximum(1, total)
+    mean = shares.sum(axis=1, keepdims=True) / max(1, np.count_nonzero(total))
+    ratio = np.divide(shares, mean, out=np.ones_like(shares), where=(mean > 0) & (total > 0))
+    return np.hstack((np.log((1 - UNTYPICAL) * ratio + UNTYPICAL), np.zeros((len(counts), 1))))
 
 
 def label(text: str, potentials: dict[str, np.ndarray], neighbours: np.ndarray) -> list[tuple[int, int, int]]:
@@ -137,20 +161,26 @@ def label(text: str, potentials: dict[str, np.ndarray], neighbours: np.ndarray)
     if not certain or len(nodes) == len(certain):
         return certain
     unary = np.zeros((len(nodes), OTHER + 1))
-    latest: dict[str, int] = {}
+    # Only repetitions of certain data are labelled, as one of its kinds; the rest has nothing to be consistent with.
+    anchors: dict[str, dict[int, int]] = {}
+    for k, (start, end, kind) in enumerate(nodes):
+        if kind is not None:
+            anchors.setdefault(identity(text[start:end]), {}).setdefault(kind, k)
     edges: list[tuple[int, int, np.ndarray]] = []
     agree = AGREEMENT * np.eye(OTHER + 1)
+    repeated = False
     for k, (start, end, kind) in enumerate(nodes):
-        value = text[start:end]
-        unary[k] = potentials.get(shape(value), 0) if kind is None else np.where(np.arange(OTHER + 1) == kind, 0, -50)
         if k:
             edges.append((k - 1, k, neighbours))
-        same = identity(value)
-        if same in latest:
-            edges.append((latest[same], k, agree))
-        latest[same] = k
-    # Only repetitions of certain data are labelled; the rest has nothing to be consistent with.
-    anchored = {identity(text[start:end]) for start, end, kind in nodes if kind is not None}
+        if kind is not None:
+            unary[k] = np.where(np.arange(OTHER + 1) == kind, 0, -np.inf)
+            continue
+        possible = anchors.get(identity(text[start:end]), {})
+        unary[k] = np.where(np.isin(np.arange(OTHER + 1), [*possible, OTHER]), potentials.get(shape(text[start:end]), 0), -np.inf)
+        edges += [(anchor, k, agree) for anchor in possible.values()]
+        repeated = repeated or bool(possible)
+    if not repeated:
+        return certain
     first, second = (np.array([edge[side] for edge in edges]) for side in (0, 1))
     tables = np.array([edge[2] for edge in edges])
     forward = np.zeros((len(edges), OTHER + 1))
@@ -168,7 +198,7 @@ def label(text: str, potentials: dict[str, np.ndarray], neighbours: np.ndarray)
     belief = unary.copy()
     np.add.at(belief, second, forward)
     np.add.at(belief, first, backward)
-    inferred = [(int(belief[k].argmax()), start, end) for k, (start, end, kind) in enumerate(nodes) if kind is None and identity(text[start:end]) in anchored]
+    inferred = [(int(belief[k].argmax()), start, end) for k, (start, end, kind) in enumerate(nodes) if kind is None]
     return sorted([*certain, *(span for span in inferred if span[0] != OTHER)])
 
 
