@@ -1,7 +1,7 @@
 """Runnable jobs over the corpus tables: each takes a SparkSession and a folder of tables and returns a DataFrame.
 
 The folder holds ``documents.parquet`` (doc_id, text, lang), ``labels.parquet``
-(doc_id, quality), ``benchmark.parquet`` (item_id, text) and
+(doc_id, quality, toxic), ``benchmark.parquet`` (item_id, text) and
 ``embeddings.parquet`` (vec_id, embedding).
 """
 
@@ -31,8 +31,8 @@ def documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def trusted_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Ids of the documents that people have labelled as good."""
-    return spark.read.parquet(f"{folder}/labels.parquet").filter("quality = 1").select("doc_id")
+    """Ids of the documents that people have labelled as good and not as toxic."""
+    return spark.read.parquet(f"{folder}/labels.parquet").filter("quality = 1 and not toxic <=> 1").select("doc_id")
 
 
 def vocabulary_file(folder: str | None = None) -> str:
