@@ -106,11 +106,13 @@ class LanguageModel:
 def train(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> LanguageModel | None:
     """A model from rows with ``text`` and ``lang``; None if no row has both.
 
-    At most ``per_language`` texts of each language are used, chosen by the hash of the text.
+    At most ``per_language`` different texts of each language are used, chosen by the hash of the text.
     """
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text")
-    rows = labelled.select("text", "lang").filter("lang is not null and text is not null")
-    rows = rows.withColumn("place", F.row_number().over(order)).filter(F.col("place") <= per_language)
+    rows = labelled.select("text", "lang").filter("lang is not null and text is not null").withColumn("hash", F.xxhash64("text"))
+    # Hashes are ranked without their texts, so that neither the corpus nor the copies of a text are moved.
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("hash"))
+    chosen = rows.select("lang", "hash").distinct().withColumn("place", place).filter(F.col("place") <= per_language)
+    rows = rows.join(F.broadcast(chosen), ["lang", "hash"]).dropDuplicates(["lang", "hash"])
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
