@@ -27,7 +27,6 @@ from nestframe.plans import queries as Q
 from nestframe.session import ensure_checkpoint_dir, fresh_work_dir
 from nestframe.sources.collections import Store, collection_scan, collection_write
 from nestframe.sources.intake import parse_intake_lines as parse_lines
-from nestframe.sources.jdbc import ranged_read
 from nestframe.sources.layout import partitioned_collection, read_partition, write_key_table
 from nestframe.sources.tables import Registry
 from nestframe.streaming import changes as S
@@ -349,13 +348,9 @@ def stream_hourly_change_counts(spark: SparkSession, base: str, work: str | None
 
 
 def relational_partitioned_extract(spark: SparkSession, base: str) -> DataFrame:
-    """The students table read back as eight key ranges over ``student_id``, each its own scan.
-
-    The bounds are deliberately narrower than the keys, so the open first
-    and last ranges carry the rest.
-    """
+    """The students table, read in one scan and split into even ranges of ``student_id``."""
     students = Registry(spark, base).students.select("student_id", "name", "department_id", "email")
-    return ranged_read(students, "student_id", 20000000100, 20000001000, 8)
+    return students.repartitionByRange("student_id")
 
 
 def registry_to_documents(spark: SparkSession, base: str) -> DataFrame:

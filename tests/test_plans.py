@@ -68,3 +68,7 @@ def test_fact_table_is_not_broadcast(spark):
     text = plan_text(jobs.students_per_department(spark, f"{data_root()}/sf0.1"))
     broadcast_inputs = text.split("BroadcastExchange")[1:]
     assert all("enrollments.parquet" not in part.split("Exchange")[0] for part in broadcast_inputs)
+
+
+def test_extract_reads_its_table_once(spark, base):
+    assert plan_text(jobs.relational_partitioned_extract(spark, base)).count("FileScan") == 1
