@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nestframe.llm.decontaminate import leaks
+from nestframe.llm.exact_dedup import copies
+from nestframe.llm.filter_audit import failures, interactions
 from nestframe.llm.language import identify, train
 from nestframe.llm.line_dedup import drop_repeated_lines
 from nestframe.llm.nearest import nearest
@@ -20,6 +22,7 @@ from nestframe.llm.ngram_join import shingle_groups
 from nestframe.llm.packing import pack, token_pieces
 from nestframe.llm.personal_data import KINDS, find_personal_data
 from nestframe.llm.quality import judged
+from nestframe.llm.resampling import resample
 from nestframe.llm.sharding import place
 
 SHARDS = [f"shard-{k:04}" for k in range(1024)]
@@ -97,3 +100,22 @@ def packed_documents(spark: SparkSession, folder: str, tokenizer_folder: str | N
     """Where each piece of each tokenized document goes when all are packed into sequences of 1,024 tokens."""
     pieces = token_pieces(documents(spark, folder), vocabulary_file(tokenizer_folder))
     return pack(pieces.withColumn("ids_crc32", F.crc32("tokens")).drop("tokens"))
+
+
+def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How close each document's words are to the benchmark's, and the rank of the tenth that is drawn."""
+    drawn = resample(documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What each of five text filters removes from each source, at every place in every order."""
+    labels = spark.read.parquet(f"{folder}/labels.parquet").groupBy("doc_id").agg(F.max("quality").alias("quality"), F.max("toxic").alias("toxic"))
+    rows = failures(documents(spark, folder)).join(labels, "doc_id", "left")
+    return interactions(rows.select("part", "fails", F.expr("quality = 1").alias("good"), F.expr("toxic = 1").alias("toxic")))
+
+
+def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Which document stays of each group with equal texts, and the digest of the text."""
+    found = copies(documents(spark, folder))
+    return found.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
