@@ -26,6 +26,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -92,19 +93,19 @@ def shingle_groups(docs: DataFrame, size: int = 4, percent: int = 85, filter_bit
 
 def linked_components(sets: DataFrame, steps: Steps, percent: int, filter_bits: int) -> DataFrame:
     """``id, component_id`` of those distinct ``sets`` (id, n, common) that may have a link."""
-    entries = steps.write(index_entries(sets, percent, filter_bits), "entries")
-    labels = entries.select("id").distinct().withColumn("component_id", F.col("id"))
+    entries = steps.write(index_entries(sets, percent, filter_bits).withColumn("component_id", F.col("id")), "entries")
+    labels = steps.write(entries.select("id", "component_id").distinct(), "labels")
+    outlines = steps.write(sets.mapInArrow(_outlines, "id long, n long, alone long, parity binary"), "outlines")
     hubs = 1
     while True:
-        lists = entries.join(labels, "id")
-        unsettled = lists.groupBy("key").agg(
+        unsettled = entries.groupBy("key").agg(
             F.min("component_id").alias("low"), F.max("component_id").alias("high"), F.max("scans").alias("scanned"), F.min("n").alias("least")
         )
         # Written, so that the join below is not tied to this grouping and Spark can split a very long list.
         unsettled = steps.write(unsettled.filter("low < high and scanned").select("key", "least"), "unsettled")
         # A set stays in a list while another component is there and some set of the sizes there could link with it.
         partner = F.greatest("least", F.expr("n - alone"))
-        lists = lists.join(unsettled, "key").filter(can_link(F.col("n"), F.expr("n - alone"), partner, percent))
+        lists = entries.join(unsettled, "key").filter(can_link(F.col("n"), F.expr("n - alone"), partner, percent))
         lists = steps.write(lists.select("key", "scans", *DESCRIPTION, "component_id"), "lists")
         if lists.isEmpty():
             return labels
@@ -113,7 +114,7 @@ def linked_components(sets: DataFrame, steps: Steps, percent: int, filter_bits:
         chosen = steps.write(lists.filter("scans").groupBy("key", slot.alias("slot")).agg(best).select("key", "hub"), "hubs")
         # Shingles that differ for certain: the unshared ones and those behind different bits of the sketches.
         flipped = sum((F.bit_count(F.col(part).bitwiseXOR(F.col(f"hub.{part}"))) for part in SKETCH), F.expr("alone + hub.alone"))
-        most = F.floor((F.expr("n + hub.n") - flipped) / 2)
+        most = F.least(F.expr("n - alone"), F.expr("hub.n - hub.alone"), F.floor((F.expr("n + hub.n") - flipped) / 2))
         pairs = (
             lists.join(chosen, "key")
             .filter(F.col("component_id") != F.col("hub.component_id"))
@@ -121,7 +122,9 @@ def linked_components(sets: DataFrame, steps: Steps, percent: int, filter_bits:
             .select(F.least("id", "hub.id").alias("a"), F.greatest("id", "hub.id").alias("b"))
             .distinct()
         )
-        links = steps.write(linked(pairs, sets, percent), "links")
+        pairs = steps.write(likely(pairs, outlines, percent), "pairs")
+        # Only the sets that pairs name take part, so that few arrays move in a round with few pairs.
+        links = steps.write(linked(pairs, named_sets(sets, pairs), percent), "links")
         if not links.isEmpty():
             # What earlier links joined is in the labels; new links join whole components.
             known = labels.select("id", F.col("component_id").alias("label"))
@@ -130,7 +133,8 @@ def linked_components(sets: DataFrame, steps: Steps, percent: int, filter_bits:
             tops = connected_components(edges.select("label"), edges, "label", "star").withColumnRenamed("component_id", "top")
             labels = known.join(tops, "label", "left").select("id", F.coalesce("top", "label").alias("component_id"))
             labels = steps.write(labels, "labels")
-        entries = lists.drop("component_id").join(chosen.select("key", F.col("hub.id").alias("id")), ["key", "id"], "left_anti")
+        rest = lists.drop("component_id").join(chosen.select("key", F.col("hub.id").alias("id")), ["key", "id"], "left_anti")
+        entries = steps.write(rest.join(labels, "id"), "entries")
         hubs *= HUBS
 
 
@@ -139,6 +143,63 @@ def can_link(size: Column, overlap: Column, other: Column, percent: int) -> Colu
     return 100 * overlap >= percent * (size + other - overlap)
 
 
+def _outlines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each set with the number of its unshared shingles and a parity sketch of the others, of n to 2 n bits."""
+    for batch in batches:
+        alone, parities = [], []
+        for n, value in zip(batch.column("n").to_pylist(), batch.column("common"), strict=True):
+            found = np.asarray(value.values).view(np.uint64)
+            alone.append(n - len(found))
+            parities.append(parity(found, 1 << max(6, n.bit_length())))
+        columns = [batch.column("id"), batch.column("n"), pa.array(alone, pa.int64()), pa.array(parities, pa.binary())]
+        yield pa.record_batch(columns, names=["id", "n", "alone", "parity"])
+
+
+def parity(shingle_hashes: np.ndarray, bits: int) -> bytes:
+    """For each of ``bits`` places, whether an odd number of shingles falls on it."""
+    places = (shingle_hashes & np.uint64(bits - 1)).astype(np.int64)
+    return np.packbits(np.bincount(places, minlength=bits) & 1, bitorder="little").tobytes()
+
+
+def differing(one: bytes, other: bytes) -> int:
+    """In how many bits two parity sketches differ once the longer is folded to the length of the shorter."""
+    short, long = sorted((one, other), key=len)
+    short, long = np.frombuffer(short, np.uint64), np.frombuffer(long, np.uint64)
+    return int(np.bitwise_count(short ^ np.bitwise_xor.reduce(long.reshape(-1, len(short)))).sum())
+
+
+def likely(pairs: DataFrame, outlines: DataFrame, percent: int) -> DataFrame:
+    """``pairs`` (a, b) without most of those that can't link: each bit that differs is a shingle that does."""
+
+    @F.pandas_udf("long")
+    def flipped(one: pd.Series, other: pd.Series) -> pd.Series:
+        return pd.Series([differing(*both) for both in zip(one, other, strict=True)], dtype="int64")
+
+    a, b = (outlines.select(F.col("id").alias(side), F.struct("n", "alone", "parity").alias(f"of_{side}")) for side in ("a", "b"))
+    differ = F.expr("of_a.alone + of_b.alone") + flipped("of_a.parity", "of_b.parity")
+    most = F.floor((F.expr("of_a.n + of_b.n") - differ) / 2)
+    return pairs.join(a, "a").join(b, "b").filter(can_link(F.col("of_a.n"), most, F.col("of_b.n"), percent)).select("a", "b")
+
+
+def named_sets(sets: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The ``sets`` that ``pairs`` (a, b) name, and a few others; each task tells by a filter of their ids."""
+    bits = 1 << min(26, max(16, (32 * pairs.count()).bit_length()))
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("id"))
+    # Entered twice, each id counts as repeated.
+    table = repeat_filter(ids, lambda batch: iter([np.repeat(_unsigned(batch.column("id")), 2)]), bits, 1)
+    named = sets.sparkSession.sparkContext.broadcast(table)
+
+    def held(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(suspected(named.value, _unsigned(batch.column("id")), bits, 1)))
+
+    return sets.mapInArrow(held, sets.schema)
+
+
+def _unsigned(column: pa.Array) -> np.ndarray:
+    return column.to_numpy().view(np.uint64)
+
+
 def linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Those of ``pairs`` (a, b) whose sets reach the similarity."""
     left = sets.select(F.col("id").alias("a"), F.col("n").alias("n_a"), F.col("common").alias("common_a"))
