@@ -13,7 +13,9 @@ pieces of its length.
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -21,6 +23,7 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from nestframe.session import Steps
 
@@ -31,6 +34,9 @@ NUMBERED_ROWS = 200_000  # rows of one length that one task numbers
 # How the vocabulary splits text into words before merging bytes.
 _PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The fast encoder looks back over a whole run of white space and fails on those of a million characters.
+_LONG_RUN = re.compile(r"\s{100000}")
+
 
 def byte_bpe(vocabulary: str) -> tiktoken.Encoding:
     """An encoder for a byte-level BPE vocabulary in the JSON form of the ``tokenizers`` library.
@@ -47,6 +53,19 @@ def byte_bpe(vocabulary: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("byte-bpe", pat_str=_PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
 
+def text_encoder(vocabulary: str) -> Callable[[str], np.ndarray]:
+    """A function from text to token ids."""
+    fast = byte_bpe(vocabulary)
+    thorough = cache(lambda: Tokenizer.from_str(vocabulary))
+
+    def encode(text: str) -> np.ndarray:
+        if len(text) >= 100_000 and _LONG_RUN.search(text):
+            return np.array(thorough().encode(text, add_special_tokens=False).ids)
+        return fast.encode_to_numpy(text, allowed_special="all")
+
+    return encode
+
+
 def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY, separator: int = SEPARATOR) -> DataFrame:
     """``doc_id, piece, start, length, tokens``: the token ids of each text, cut to ``capacity``.
 
@@ -61,12 +80,12 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY,
     end = np.array([separator], dtype="<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = byte_bpe(vocabulary.value)
+        encode = text_encoder(vocabulary.value)
         for batch in batches:
             rows: list[tuple] = []
             held = 0
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text"), strict=True):
-                ids = encoder.encode_to_numpy(text.as_py() or "", allowed_special="all").astype("<u4").tobytes() + end
+                ids = encode(text.as_py() or "").astype("<u4").tobytes() + end
                 total = len(ids) // 4
                 first = (total - 1) % capacity + 1
                 bounds = [0, *range(first, total + 1, capacity)]
