@@ -9,25 +9,28 @@ folder named by ``spark.checkpoint.dir`` and return what they read back.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
 from nestframe.operators import graph as G
 from nestframe.plans import analytics as A
+from nestframe.plans import audit as AU
 from nestframe.plans import changes as C
 from nestframe.plans import documents as D
 from nestframe.plans import estimates as E
 from nestframe.plans import intake as I
 from nestframe.plans import learning as L
 from nestframe.plans import migration as M
+from nestframe.plans import progress as P
 from nestframe.plans import queries as Q
-from nestframe.session import ensure_checkpoint_dir, fresh_work_dir
+from nestframe.plans import row_load as RL
+from nestframe.session import Steps, ensure_checkpoint_dir, fresh_work_dir
 from nestframe.sources.collections import Store, collection_scan, collection_write
+from nestframe.sources.intake import numbered_lines
 from nestframe.sources.intake import parse_intake_lines as parse_lines
 from nestframe.sources.layout import partitioned_collection, read_partition, write_key_table
+from nestframe.sources.published import PublishedTable
 from nestframe.sources.tables import Registry
 from nestframe.streaming import changes as S
 from nestframe.streaming import documents as SD
@@ -186,6 +189,16 @@ def core_overlap_per_instructor(spark: SparkSession, base: str) -> DataFrame:
     return A.core_overlap_per_instructor(r.core_requirements, r.instructors, r.courses, r.departments)
 
 
+def student_transcripts(spark: SparkSession, base: str) -> DataFrame:
+    r = Registry(spark, base)
+    return P.student_transcripts(r.students, r.courses, r.enrollments)
+
+
+def program_progress(spark: SparkSession, base: str) -> DataFrame:
+    r = Registry(spark, base)
+    return P.program_progress(r.core_requirements, r.enrollments)
+
+
 def course_companions(spark: SparkSession, base: str) -> DataFrame:
     """Students the default course shares with each other course."""
     return A.course_companions(Registry(spark, base).enrollments, COURSE_ID)
@@ -285,6 +298,21 @@ def intake_load_resume(spark: SparkSession, base: str) -> DataFrame:
     return I.validated_load(spark, r.upload_lines, r.relational(), store)
 
 
+def csv_files_to_documents(spark: SparkSession, base: str, files: str, work: str | None = None) -> DataFrame:
+    """Load the CSV files below ``files`` row by row and bring the collections up to date.
+
+    Returns the Enrollments documents of the enrollments loaded. The loaded rows,
+    the quarantined lines and the published collections stay below ``work``;
+    called again with it, the job goes on from there.
+    """
+    work = work or fresh_work_dir(spark, "csv-to-documents")
+    store = f"{work}/registry"
+    collections = RL.published_collections(spark, f"{work}/collections", Registry(spark, base, store).relational())
+    new = RL.load_rows(spark, numbered_lines(spark, files), Registry(spark, base).relational(), store)
+    RL.refresh_collections(collections, Registry(spark, base, store).relational(), new)
+    return collections["Enrollments"].read().join(new["enrollments"].select(F.col("enrollment_id").alias("_id")), "_id", "left_semi")
+
+
 # Change feed --------------------------------------------------------------------
 
 
@@ -315,18 +343,34 @@ def stream_distinct_changes(spark: SparkSession, base: str, work: str | None = N
 
 
 def apply_enrollment_changes(spark: SparkSession, base: str, work: str | None = None) -> DataFrame:
-    """Merge the change stream into the enrollments and write the current table, read back.
+    """Merge the change stream into the enrollments and publish the current table, read back.
 
-    Each run writes a complete new version below ``work``; readers of an
-    earlier one aren't disturbed.
+    ``PublishedTable(spark, f"{work}/enrollments", schema)`` reads the newest
+    version; readers of an earlier one aren't disturbed.
     """
     r, path, schema = _feed(spark, base)
     work = work or fresh_work_dir(spark, "apply-changes")
     S.run_distinct_changes(S.read_change_stream(spark, path, schema), f"{work}/changes", f"{work}/checkpoint")
     merged = S.current_enrollments(r.enrollments, S.read_sink(spark, f"{work}/changes", schema))
-    version = f"{work}/enrollments/{uuid.uuid4().hex}"
-    merged.write.parquet(version)
-    return spark.read.schema(merged.schema).parquet(version)
+    table = PublishedTable(spark, f"{work}/enrollments", merged.schema)
+    table.publish(merged)
+    return table.read()
+
+
+def enrollment_history(spark: SparkSession, base: str, work: str | None = None) -> DataFrame:
+    """Publish every version each enrollment has had, and the current enrollments beside them; returns the history.
+
+    The tables are ``history`` and ``enrollments`` below ``work``.
+    """
+    r, path, schema = _feed(spark, base)
+    work = work or fresh_work_dir(spark, "enrollment-history")
+    S.run_distinct_changes(S.read_change_stream(spark, path, schema), f"{work}/changes", f"{work}/checkpoint")
+    versions = C.enrollment_history(r.enrollments, S.read_sink(spark, f"{work}/changes", schema))
+    history = PublishedTable(spark, f"{work}/history", versions.schema)
+    history.publish(versions)
+    current = history.read().filter("valid_to is null").select(*C.ENROLLMENT_COLUMNS)
+    PublishedTable(spark, f"{work}/enrollments", current.schema).publish(current)
+    return history.read()
 
 
 def stream_course_enrollment_counts(spark: SparkSession, base: str, work: str | None = None) -> DataFrame:
@@ -359,6 +403,35 @@ def registry_to_documents(spark: SparkSession, base: str) -> DataFrame:
     return M.migrate(spark, Registry(spark, base).relational(), store)
 
 
+def collection_query_report(spark: SparkSession, base: str) -> DataFrame:
+    """Write the Students, Courses and Instructors collections and answer the six questions from them."""
+    store = Store(fresh_work_dir(spark, "query-report"))
+    stored = {}
+    for name, docs in (("Students", student_documents(spark, base)), ("Courses", course_documents(spark, base)), ("Instructors", instructor_documents(spark, base))):
+        collection_write(docs, store, name)
+        stored[name] = collection_scan(spark, store, name, docs.schema)
+    core = Registry(spark, base).core_requirements
+    return Q.report_from_documents(stored["Students"], stored["Courses"], stored["Instructors"], core, COURSE_ID, INSTRUCTOR_ID, DEPARTMENT, TOP_K)
+
+
+def stale_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Store three collections, and compare them with what the registry calls for after the change feed."""
+    r = Registry(spark, base)
+    store = Store(fresh_work_dir(spark, "stale-documents"))
+    current = Steps(spark, "current-enrollments").write(C.apply_changes(r.enrollments, r.enrollment_changes), "enrollments")
+    pairs = {
+        "Students": (student_documents(spark, base), D.student_documents(r.students, r.departments, current, r.courses, strict=False)),
+        "Courses": (course_documents(spark, base), D.course_documents(r.courses, r.departments, current, r.instructors)),
+        "Enrollments": (enrollment_documents(spark, base), D.enrollment_documents(current, r.students, r.courses, strict=False)),
+    }
+    found = []
+    for name, (docs, due) in pairs.items():
+        collection_write(docs, store, name)
+        differing = AU.differing_documents(collection_scan(spark, store, name, docs.schema), due)
+        found.append(differing.select(F.lit(name).alias("collection"), "_id", "status"))
+    return found[0].unionByName(found[1]).unionByName(found[2])
+
+
 def documents_json_roundtrip(spark: SparkSession, base: str) -> DataFrame:
     """The Students collection written as JSON lines and read back with its declared schema."""
     docs = student_documents(spark, base)
@@ -411,10 +484,10 @@ def course_recommendation(spark: SparkSession, base: str) -> DataFrame:
     return L.recommend_courses(r.enrollments, r.students, r.courses)
 
 
-def refresh_documents_from_changes(spark: SparkSession, base: str) -> DataFrame:
-    """Students collection kept current by the change stream, rewriting only touched buckets; read back."""
+def refresh_documents_from_changes(spark: SparkSession, base: str, work: str | None = None) -> DataFrame:
+    """Students collection kept current by the change stream, writing only the documents it touches; read back."""
     r, path, schema = _feed(spark, base)
-    work = fresh_work_dir(spark, "refresh-documents")
+    work = work or fresh_work_dir(spark, "refresh-documents")
     refresher = SD.DocumentRefresher(spark, f"{work}/collections", r.relational(), schema)
     refresher.initialize()
     SD.run_refresh(S.read_change_stream(spark, path, schema, max_files=None), refresher, f"{work}/checkpoint")

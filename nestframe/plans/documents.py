@@ -43,16 +43,15 @@ def department_documents(departments: DataFrame) -> DataFrame:
     return departments.select(F.col("department_id").alias("_id"), F.col("name"))
 
 
-def enrollment_elements(enrollments: DataFrame, courses: DataFrame) -> DataFrame:
-    """Enrollments widened with the course name; an unknown course fails the job."""
+def _look_up(df: DataFrame, dim: DataFrame, on: str, column: str, what: str, strict: bool) -> DataFrame:
+    return lookup_required(df, dim, on, [column], what=what) if strict else lookup_optional(df, dim, on, [column])
+
+
+def enrollment_elements(enrollments: DataFrame, courses: DataFrame, strict: bool = True) -> DataFrame:
+    """Enrollments widened with the course name; an unknown course fails the job if ``strict``."""
     names = courses.select("course_id", F.col("name").alias("course_name"))
-    return lookup_required(
-        enrollments.select("enrollment_id", "student_id", "course_id", "grade", "enrollment_date"),
-        names,
-        "course_id",
-        ["course_name"],
-        what="enrollments.course_id",
-    )
+    e = enrollments.select("enrollment_id", "student_id", "course_id", "grade", "enrollment_date")
+    return _look_up(e, names, "course_id", "course_name", "enrollments.course_id", strict)
 
 
 def student_documents(
@@ -61,18 +60,19 @@ def student_documents(
     enrollments: DataFrame,
     courses: DataFrame,
     max_elements: int | None = None,
+    strict: bool = True,
 ) -> DataFrame:
     """Students collection: ``_id, name, department, enrollments``.
 
     Enrollments are ordered by ``enrollment_id``, repeats kept; a student
     without enrollments holds ``[]``. An enrollment of an unknown course fails
-    the job. The parent side is a left join, so a filter on ``_id`` reaches
+    the job, or has no course name if not ``strict``. The parent side is a left join, so a filter on ``_id`` reaches
     both the students and the enrollments scans; enrollments of unknown
     students are caught by the migration's reference check before any write.
     """
     base = with_department_name(students.select("student_id", "name", "department_id"), departments)
     base = base.select(F.col("student_id"), "name", "department")
-    elements = enrollment_elements(enrollments, courses)
+    elements = enrollment_elements(enrollments, courses, strict)
     docs = embed_children(
         base,
         elements,
@@ -160,26 +160,16 @@ def instructor_documents(instructors: DataFrame, departments: DataFrame, courses
     )
 
 
-def enrollment_documents(enrollments: DataFrame, students: DataFrame, courses: DataFrame) -> DataFrame:
+def enrollment_documents(enrollments: DataFrame, students: DataFrame, courses: DataFrame, strict: bool = True) -> DataFrame:
     """Enrollments collection: flat rows with both names and ISO date text.
 
-    A missing student or course is an error, not a null.
+    A missing student or course is an error, or a null name if not ``strict``.
     """
     e = enrollments.select("enrollment_id", "student_id", "course_id", "grade", "enrollment_date")
-    e = lookup_required(
-        e,
-        students.select("student_id", F.col("name").alias("student_name")),
-        "student_id",
-        ["student_name"],
-        what="enrollments.student_id",
-    )
-    e = lookup_required(
-        e,
-        courses.select("course_id", F.col("name").alias("course_name")),
-        "course_id",
-        ["course_name"],
-        what="enrollments.course_id",
-    )
+    student_names = students.select("student_id", F.col("name").alias("student_name"))
+    course_names = courses.select("course_id", F.col("name").alias("course_name"))
+    e = _look_up(e, student_names, "student_id", "student_name", "enrollments.student_id", strict)
+    e = _look_up(e, course_names, "course_id", "course_name", "enrollments.course_id", strict)
     return e.select(
         F.col("enrollment_id").alias("_id"),
         "student_id",

@@ -16,11 +16,12 @@ coverage test compares with the list length counting repeats.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nestframe.operators.relate import associate_by_attribute, top_k, with_parameters
+from nestframe.operators.relate import associate_by_attribute, resolve_references, top_k, with_parameters
 from nestframe.plans.documents import with_department_name
 
 
@@ -232,3 +233,40 @@ def top_enrolled_courses(courses: DataFrame, enrollments: DataFrame, k: int = 10
 def top_courses_from_documents(course_docs: DataFrame, k: int = 10) -> DataFrame:
     sized = course_docs.select("_id", "name", F.array_size("enrolled_students").cast("bigint").alias("num_enrollments"))
     return top_k(sized, "num_enrollments", k, ["_id"])
+
+
+# All six ----------------------------------------------------------------------
+
+
+def instructors_covering_core_from_documents(instructor_docs: DataFrame, core_requirements: DataFrame) -> DataFrame:
+    """``program_id, _id, name``: instructors whose documents list every course of a core list."""
+    pairs = with_parameters(instructor_docs.select("_id", "name", "courses_taught"), core_requirements.select("program_id", "course_ids"))
+    common = F.array_size(F.array_intersect("courses_taught", "course_ids"))
+    return pairs.filter(common == F.array_size("course_ids")).select("program_id", "_id", "name")
+
+
+def report_from_documents(
+    student_docs: DataFrame, course_docs: DataFrame, instructor_docs: DataFrame, core_requirements: DataFrame, course_id: int, instructor_id: int, department: str, k: int
+) -> DataFrame:
+    """``query, program_id, _id, name, department, value``: the answers to all six questions, from documents alone.
+
+    ``value`` holds an answer's number; columns that an answer lacks are null.
+    """
+    # Only the documents that the instructor refers to are looked at for the average.
+    taught = resolve_references(instructor_docs.filter(F.col("_id") == instructor_id), "courses_taught", course_docs)
+    answers = {
+        "students_in_course": students_in_course_from_documents(student_docs, course_id).withColumnRenamed("student_id", "_id"),
+        "instructor_average_enrollment": instructor_average_enrollment_from_documents(instructor_docs, taught, instructor_id).withColumnRenamed(
+            "average_enrollment", "value"
+        ),
+        "courses_in_department": courses_in_department_from_documents(course_docs, department).withColumnRenamed("credit", "value"),
+        "students_per_department": students_per_department_from_documents(course_docs).withColumnRenamed("total_students", "value"),
+        "instructors_covering_core": instructors_covering_core_from_documents(instructor_docs, core_requirements),
+        "top_enrolled_courses": top_courses_from_documents(course_docs, k).withColumnRenamed("num_enrollments", "value"),
+    }
+    kinds = {"program_id": "long", "_id": "long", "name": "string", "department": "string", "value": "double"}
+    parts = [
+        answer.select(F.lit(query).alias("query"), *[(F.col(name) if name in answer.columns else F.lit(None)).cast(kind).alias(name) for name, kind in kinds.items()])
+        for query, answer in answers.items()
+    ]
+    return reduce(DataFrame.unionByName, parts)

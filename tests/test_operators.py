@@ -9,7 +9,7 @@ from nestframe.operators import integrity as C
 from nestframe.operators.nesting import collect_in_pieces, embed_values
 from nestframe.operators.relate import lookup_required, resolve_references, with_parameters
 from nestframe.sources.cache import cached
-from nestframe.sources.intake import lines_from_files, parse_intake_lines, read_csv_table
+from nestframe.sources.intake import numbered_lines, parse_intake_lines, read_csv_table
 from nestframe.specs import ENROLLMENTS, STUDENTS
 
 
@@ -32,7 +32,7 @@ def test_csv_files_read_by_position_with_quotes_and_empty_text(spark):
 def test_files_become_numbered_lines(spark):
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     _write(folder, "students-0001.csv", "student_id,name,department_id,email\n1,\"Ward, Ann\",3,a@x.org\n\n2,Bo,,\n")
-    lines = lines_from_files(spark, folder)
+    lines = numbered_lines(spark, folder)
     got = sorted((r["line_no"], r["line"]) for r in lines.collect())
     assert got == [(1, "student_id,name,department_id,email"), (2, '1,"Ward, Ann",3,a@x.org'), (3, ""), (4, "2,Bo,,")]
     parsed = {r["line_no"]: (list(r["fields"]), r["table_name"], r["malformed"]) for r in parse_intake_lines(lines).collect()}

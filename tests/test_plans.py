@@ -61,7 +61,7 @@ def test_top_k_is_not_a_full_sort(spark, base):
 def test_department_split_is_pruned(spark, base):
     df = jobs.department_partitioned_courses(spark, base)
     text = plan_text(df)
-    assert "PartitionFilters: [isnotnull(department" in text
+    assert "PartitionFilters: [isnotnull(folder_key" in text
 
 
 def test_fact_table_is_not_broadcast(spark):
