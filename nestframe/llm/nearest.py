@@ -7,23 +7,26 @@ within a Hamming radius r must agree with the query in at least one of m
 substrings up to r / m bits, so looking up all values that near in every index
 finds all of them. They are then ranked by the distance of the original vectors.
 
-The table is indexed in blocks where it lies, and blocks of queries visit every
-block, so memory per task is bounded by the two block sizes.
+The table is indexed in blocks where it lies. Blocks of queries are sent to all
+tasks, one after the other, and only the nearest found in each index block are
+shuffled, so memory per task is bounded by the two block sizes.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from nestframe.session import Steps
+
 SAMPLE = 10_000
 INDEX_BLOCK = 16_384
-QUERY_BLOCK = 2_048
+QUERY_BLOCK = 16_384
 SUBSTRING = 16
 RECALL = 0.97
 
@@ -97,7 +100,8 @@ def nearest(rows: DataFrame, queries: DataFrame, key: str, vector: str, k: int =
 
     The rotation and the radius are learned on ``SAMPLE`` rows, chosen by hash;
     every row is indexed. Where a block holds fewer than ``k`` rows within the
-    radius, it is widened until it does.
+    radius, it is widened until it does. Rows that repeat a key count once, as
+    the nearest of them; queries that repeat a key are asked once.
     """
     out = f"query_id long, {key} long, score double"
     usable = usable_vectors(rows, key, vector)
@@ -110,52 +114,49 @@ def nearest(rows: DataFrame, queries: DataFrame, key: str, vector: str, k: int =
     mean, rotation = learn_rotation(sample)
     radius = learn_radius(sample, codes(sample, mean, rotation), k, recall) if len(sample) > k else width
 
-    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, vectors, held = [], [], 0
-
-        def block() -> pa.RecordBatch:
-            return pa.record_batch([pa.array([np.concatenate(ids).tobytes()]), pa.array([np.concatenate(vectors).tobytes()])], names=["ids", "vectors"])
-
-        for batch in batches:
-            ids.append(batch.column("id").to_numpy().astype(np.int64))
-            vectors.append(np.asarray(batch.column("v").flatten(), dtype=np.float64))
-            held += batch.num_rows
-            if held >= INDEX_BLOCK:
-                yield block()
-                ids, vectors, held = [], [], 0
-        if held:
-            yield block()
-
-    asked = usable_vectors(queries, key, vector).filter(F.size("v") == width)
+    asked = usable_vectors(queries, key, vector).filter(F.size("v") == width).groupBy("id").agg(F.min("v").alias("v"))
+    steps = Steps(rows.sparkSession, "nearest")
+    asked = steps.write(asked, "queries")
     groups = max(1, -(-asked.count() // QUERY_BLOCK))
-    asked = asked.groupBy(F.pmod(F.xxhash64("id"), F.lit(groups)).alias("block")).agg(F.collect_list(F.struct("id", "v")).alias("asked"))
-    indexed = usable.mapInArrow(blocks, "ids binary, vectors binary").withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(groups - 1)).cast("array<long>")))
-
-    def search(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            for row in frame.itertuples():
-                ids = np.frombuffer(row.ids, dtype=np.int64)
-                vectors = np.frombuffer(row.vectors).reshape(-1, width)
-                index = CodeIndex(codes(vectors, mean, rotation))
-                query_ids = np.array([q["id"] for q in row.asked])
-                query_vectors = np.array([q["v"] for q in row.asked], dtype=np.float64)
-                found = []
-                for query_id, query, code in zip(query_ids, query_vectors, codes(query_vectors, mean, rotation), strict=True):
-                    reach = radius
-                    while True:
-                        near = index.within(code, reach)
-                        near = near[ids[near] != query_id]
-                        if len(near) >= k or reach >= width:
-                            break
-                        reach += len(code)
-                    score = np.sqrt(((vectors[near] - query) ** 2).sum(axis=1))
-                    if len(near) > k:
-                        kept = score <= np.partition(score, k - 1)[k - 1]
-                        near, score = near[kept], score[kept]
-                    best = np.lexsort((ids[near], score))[:k]
-                    found.append(pd.DataFrame({"query_id": query_id, key: ids[near[best]], "score": score[best]}))
-                yield pd.concat(found)
-
-    pairs = indexed.join(asked, "block").select("ids", "vectors", "asked").mapInPandas(search, out)
+
+    def search(query_ids: np.ndarray, query_vectors: np.ndarray, ids: np.ndarray, vectors: np.ndarray) -> pa.RecordBatch:
+        index = CodeIndex(codes(vectors, mean, rotation))
+        found = []
+        for query_id, query, code in zip(query_ids, query_vectors, codes(query_vectors, mean, rotation), strict=True):
+            reach = radius
+            while True:
+                near = index.within(code, reach)
+                near = near[ids[near] != query_id]
+                if reach >= width or len(near) >= k and len(np.unique(ids[near])) >= k:
+                    break
+                reach += len(code)
+            score = np.sqrt(((vectors[near] - query) ** 2).sum(axis=1))
+            order = np.lexsort((ids[near], score))
+            firsts = np.sort(np.unique(ids[near][order], return_index=True)[1])[:k]
+            best = order[firsts]
+            found.append((np.full(len(best), query_id), ids[near[best]], score[best]))
+        return pa.record_batch([pa.array(np.concatenate(part)) for part in zip(*found, strict=True)], names=["query_id", key, "score"])
+
+    def searched(group: int) -> DataFrame:
+        block = asked.filter(F.pmod(F.xxhash64("id"), F.lit(groups)) == group).collect()
+        if not block:
+            return rows.sparkSession.createDataFrame([], out)
+        sent = rows.sparkSession.sparkContext.broadcast((np.array([row.id for row in block]), np.array([row.v for row in block])))
+
+        def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            ids, vectors, held = [], [], 0
+            for batch in batches:
+                ids.append(batch.column("id").to_numpy().astype(np.int64))
+                vectors.append(np.asarray(batch.column("v").flatten(), dtype=np.float64))
+                held += batch.num_rows
+                if held >= INDEX_BLOCK:
+                    yield search(*sent.value, np.concatenate(ids), np.concatenate(vectors).reshape(-1, width))
+                    ids, vectors, held = [], [], 0
+            if held:
+                yield search(*sent.value, np.concatenate(ids), np.concatenate(vectors).reshape(-1, width))
+
+        return steps.write(usable.mapInArrow(visit, out), f"found-{group}")
+
+    pairs = reduce(DataFrame.unionByName, map(searched, range(groups))).groupBy("query_id", key).agg(F.min("score").alias("score"))
     order = Window.partitionBy("query_id").orderBy("score", key)
     return pairs.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k).select("query_id", "rank", key, "score")
