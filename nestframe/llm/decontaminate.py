@@ -2,26 +2,30 @@
 
 Seeds are rolling hashes (Karp-Rabin) of runs of a few words. A Bloom filter of
 the benchmark's seeds, of fixed size, lets each task drop all positions of its
-documents that no item shares; the rest is joined with the items' seeds. For
-every pair of document and item, seeds on one diagonal form matches, and the
-longest match that overlaps no earlier one is marked until none is left. An
-item counts as leaked if the marked tiles cover most of its words, in whatever
-order they appear.
+documents that no item shares; the rest is joined with the items' seeds. The
+commonest seeds of an item, which together can't cover enough of it, find no
+documents by themselves, so a phrase that many items share doesn't pair them
+all with every document that holds it. For every pair found, seeds on one
+diagonal form matches, and the longest match that overlaps no earlier one is
+marked until none is left. An item counts as leaked if the marked tiles cover
+most of its words, in whatever order they appear.
 """
 
 from __future__ import annotations
 
 import heapq
 from collections.abc import Iterator
+from itertools import product
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from nestframe.llm.repeats import repeat_filter, suspected
 from nestframe.llm.text import shingles, texts, word_hashes
+from nestframe.session import Steps
 
 WORDS = 5
 PERCENT = 80
@@ -66,16 +70,18 @@ def leaks(docs: DataFrame, benchmark: DataFrame, words: int = WORDS, percent: in
     of which the longest text gives ``n_words``. Other columns are ignored.
     """
     context = docs.sparkSession.sparkContext
+    steps = Steps(docs.sparkSession, "leaks")
     items = benchmark.select("item_id", "text").filter("item_id is not null")
-    sizes = items.select("item_id", "text").mapInArrow(_item_seeds(words), "item_id long, n_words int, size int, seed long, place int")
+    items = items.mapInArrow(_item_seeds(words), "item_id long, n_words int, size int, seed long, place int")
+    items = steps.write(items.groupBy("item_id", "size", "seed").agg(F.max("n_words").alias("n_words"), F.collect_set("place").alias("places")), "items")
 
     def twice(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
         for seeds in batch.column("seed").to_numpy().view(np.uint64)[:, None]:
             yield seeds  # entered twice, each seed of the benchmark counts as repeated
             yield seeds
 
-    known = context.broadcast(repeat_filter(sizes.select("seed").distinct(), twice, FILTER_BITS, PROBES))
-    short = [row["size"] for row in sizes.filter(F.col("size") < words).select("size").distinct().collect()]
+    known = context.broadcast(repeat_filter(items.select("seed").distinct(), twice, FILTER_BITS, PROBES))
+    short = [row["size"] for row in items.filter(F.col("size") < words).select("size").distinct().collect()]
 
     def seeds_of_docs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -96,23 +102,38 @@ def leaks(docs: DataFrame, benchmark: DataFrame, words: int = WORDS, percent: in
                 yield pa.record_batch(columns, names=["doc_id", "size", "seed", "at"])
 
     shared = docs.select("doc_id", "text").filter("doc_id is not null").mapInArrow(seeds_of_docs, "doc_id long, size int, seed long, at int")
+    shared = steps.write(shared.groupBy("doc_id", "size", "seed").agg(F.collect_set("at").alias("at")), "shared")
+    likely = shared.join(telling_seeds(items, shared, percent), ["seed", "size"]).select("doc_id", "item_id").distinct()
     pairs = (
-        shared.join(sizes, ["seed", "size"])
+        shared.join(steps.write(likely, "pairs"), "doc_id")
+        .join(items, ["item_id", "size", "seed"])
         .groupBy("doc_id", "item_id")
-        .agg(F.max("n_words").alias("n_words"), F.max("size").alias("size"), F.collect_set("place").alias("places"), F.collect_list(F.struct("at", "place")).alias("pairs"))
-        # Each seed covers at most its own words.
-        .filter(100 * F.size("places") * F.col("size") >= percent * F.col("n_words"))
+        .agg(F.max("n_words").alias("n_words"), F.max("size").alias("size"), F.sum(F.size("places")).alias("n_places"), F.collect_list(F.struct("at", "places")).alias("seeds"))
+        .filter(100 * F.col("n_places") * F.col("size") >= percent * F.col("n_words"))
     )
 
     @F.pandas_udf("n_covered int, n_tiles int")
-    def tiled(pairs: pd.Series, size: pd.Series) -> pd.DataFrame:
-        found = [tiles([(pair["at"], pair["place"]) for pair in row], n) for row, n in zip(pairs, size, strict=True)]
+    def tiled(seeds: pd.Series, size: pd.Series) -> pd.DataFrame:
+        found = [tiles([pair for seed in row for pair in product(seed["at"], seed["places"])], n) for row, n in zip(seeds, size, strict=True)]
         return pd.DataFrame({"n_covered": [sum(tile[2] for tile in row) for row in found], "n_tiles": [len(row) for row in found]}, dtype="int32")
 
-    covered = pairs.withColumn("tiled", tiled("pairs", "size")).select("doc_id", "item_id", "n_words", "tiled.*")
+    covered = pairs.withColumn("tiled", tiled("seeds", "size")).select("doc_id", "item_id", "n_words", "tiled.*")
     return covered.filter(100 * F.col("n_covered") >= percent * F.col("n_words"))
 
 
+def telling_seeds(items: DataFrame, shared: DataFrame, percent: int) -> DataFrame:
+    """``item_id, size, seed``: seeds of which every document that covers ``percent`` of an item holds at least one.
+
+    Each place of a seed covers at most ``size`` words. The seeds that most
+    documents hold are left out as long as all their places cover too little.
+    """
+    known = items.join(shared.groupBy("size", "seed").agg(F.count("*").alias("n_docs")), ["size", "seed"], "left")
+    item = Window.partitionBy("item_id")
+    places = F.sum(F.size("places")).over(item.orderBy(F.desc("n_docs"), "size", "seed"))
+    enough = 100 * places * F.max("size").over(item) >= percent * F.min("n_words").over(item)
+    return known.withColumn("telling", enough).filter("telling and n_docs is not null").select("item_id", "size", "seed")
+
+
 def _item_seeds(words: int):
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
