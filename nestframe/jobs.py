@@ -25,6 +25,7 @@ from nestframe.plans import migration as M
 from nestframe.plans import progress as P
 from nestframe.plans import queries as Q
 from nestframe.plans import row_load as RL
+from nestframe.plans import timetable as T
 from nestframe.session import Steps, ensure_checkpoint_dir, fresh_work_dir
 from nestframe.sources.collections import Store, collection_scan, collection_write
 from nestframe.sources.intake import numbered_lines
@@ -467,6 +468,11 @@ def course_member_index(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def exam_timetable(spark: SparkSession, base: str) -> DataFrame:
+    """Exam slots for all courses in progress, without clashes for any student."""
+    return T.exam_timetable(Registry(spark, base).enrollments)
+
+
 # Graphs and learning ------------------------------------------------------------
 
 
