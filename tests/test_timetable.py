@@ -45,7 +45,7 @@ def test_busy_students_and_lonely_courses(spark):
     rows = [(k, student, course, None, None) for k, (student, course) in enumerate(pairs + pairs[:9])]
     rows += [(1000, 99, 1, "A", None), (1001, 98, 78, "F", None)]
     enrollments = spark.createDataFrame(rows, ENROLLMENTS)
-    found = exam_timetable(enrollments)
+    found = exam_timetable(enrollments, block=7)
     check(enrollments, found)
     assert found.filter("course_id = 77").first().slot == 1
     assert exam_timetable(enrollments.filter("grade = 'A'")).isEmpty()
