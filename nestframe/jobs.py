@@ -9,6 +9,9 @@ folder named by ``spark.checkpoint.dir`` and return what they read back.
 
 from __future__ import annotations
 
+from datetime import date
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,12 +21,16 @@ from nestframe.plans import analytics as A
 from nestframe.plans import audit as AU
 from nestframe.plans import changes as C
 from nestframe.plans import documents as D
+from nestframe.plans import erasure as ER
 from nestframe.plans import estimates as E
 from nestframe.plans import intake as I
 from nestframe.plans import learning as L
+from nestframe.plans import leniency as LE
 from nestframe.plans import migration as M
 from nestframe.plans import progress as P
 from nestframe.plans import queries as Q
+from nestframe.plans import reach as R
+from nestframe.plans import restore as RS
 from nestframe.plans import row_load as RL
 from nestframe.plans import timetable as T
 from nestframe.session import Steps, ensure_checkpoint_dir, fresh_work_dir
@@ -32,11 +39,12 @@ from nestframe.sources.intake import numbered_lines
 from nestframe.sources.intake import parse_intake_lines as parse_lines
 from nestframe.sources.layout import partitioned_collection, read_partition, write_key_table
 from nestframe.sources.published import PublishedTable
-from nestframe.sources.tables import Registry
+from nestframe.sources.tables import Registry, read_table, table_path
 from nestframe.streaming import changes as S
 from nestframe.streaming import documents as SD
 
 # Default parameters of the parameterized jobs.
+INACTIVE_SINCE = date(2022, 1, 1)
 COURSE_ID = 30000000001
 INSTRUCTOR_ID = 40000000001
 STUDENT_ID = 20000000001
@@ -374,6 +382,21 @@ def enrollment_history(spark: SparkSession, base: str, work: str | None = None)
     return history.read()
 
 
+def monthly_enrollment_snapshots(spark: SparkSession, base: str, work: str | None = None) -> DataFrame:
+    """Publish the enrollments as they stood at the end of each month of the feed; returns what changed from month to month.
+
+    The table is ``snapshots`` below ``work``, split by ``month``: a filter on it reads one snapshot only.
+    """
+    r = Registry(spark, base)
+    work = work or fresh_work_dir(spark, "monthly-snapshots")
+    monthly = Steps(spark, "monthly-changes").write(C.monthly_changes(r.enrollments, r.enrollment_changes), "changes")
+    first, last = monthly.agg(F.min("month"), F.max("month")).first()
+    rows = C.monthly_snapshots(r.enrollments, monthly, first, last)
+    snapshots = PublishedTable(spark, f"{work}/snapshots", rows.schema, split_by="month")
+    snapshots.publish(rows)
+    return C.monthly_report(snapshots.read(), monthly)
+
+
 def stream_course_enrollment_counts(spark: SparkSession, base: str, work: str | None = None) -> DataFrame:
     r, path, schema = _feed(spark, base)
     work = work or fresh_work_dir(spark, "course-counts")
@@ -404,6 +427,42 @@ def registry_to_documents(spark: SparkSession, base: str) -> DataFrame:
     return M.migrate(spark, Registry(spark, base).relational(), store)
 
 
+def documents_to_registry(spark: SparkSession, base: str, work: str | None = None) -> DataFrame:
+    """Migrate the registry, rebuild its tables from the stored documents and count the values that return.
+
+    The collections are ``collections`` and the rebuilt tables ``registry`` below ``work``.
+    """
+    work = work or fresh_work_dir(spark, "documents-to-registry")
+    tables = Registry(spark, base).relational()
+    store = Store(f"{work}/collections")
+    M.migrate(spark, tables, store)
+    documents = {name: collection_scan(spark, store, name) for name in D.COLLECTIONS}
+    found = []
+    for name, rows in RS.registry_from_documents(documents).items():
+        rows.write.parquet(table_path(f"{work}/registry", name))
+        found.append(RS.restored_values(name, tables[name], read_table(spark, f"{work}/registry", name)))
+    return reduce(DataFrame.unionByName, found)
+
+
+def erase_inactive_students(spark: SparkSession, base: str, work: str | None = None, cutoff: date = INACTIVE_SINCE) -> DataFrame:
+    """Erase names and emails of students without enrollments since ``cutoff``; returns who they are.
+
+    The erased tables are ``students``, ``Students`` and ``Enrollments`` below
+    ``work``. Called again with the same folder, the job finishes what an
+    interrupted run has left.
+    """
+    r = Registry(spark, base)
+    work = work or fresh_work_dir(spark, "erase-inactive")
+    stored = {}
+    for name, rows in (("students", r.students), ("Students", student_documents(spark, base)), ("Enrollments", enrollment_documents(spark, base))):
+        stored[name] = PublishedTable(spark, f"{work}/{name}", rows.schema)
+        if not stored[name].parts():
+            stored[name].publish(rows)
+    inactive = Steps(spark, "inactive-students").write(ER.inactive_students(r.enrollments, cutoff), "students")
+    ER.erase(stored, inactive)
+    return inactive
+
+
 def collection_query_report(spark: SparkSession, base: str) -> DataFrame:
     """Write the Students, Courses and Instructors collections and answer the six questions from them."""
     store = Store(fresh_work_dir(spark, "query-report"))
@@ -473,6 +532,28 @@ def exam_timetable(spark: SparkSession, base: str) -> DataFrame:
     return T.exam_timetable(Registry(spark, base).enrollments)
 
 
+def department_reach_by_years(spark: SparkSession, base: str, work: str | None = None) -> DataFrame:
+    """Distinct students per department for every span of years, from small summaries kept below ``work``.
+
+    Called again with the same folder and a registry of new enrollments, the job adds those to the summaries.
+    """
+    r = Registry(spark, base)
+    stored = PublishedTable(spark, f"{work or fresh_work_dir(spark, 'department-reach')}/summaries", R.SUMMARIES)
+    R.add_summaries(stored, R.department_summaries(r.enrollments, r.courses, r.departments))
+    return R.reach_by_years(stored.read())
+
+
+def student_retention(spark: SparkSession, base: str) -> DataFrame:
+    """Students per department and year of first enrollment, and how many enrolled in each later year."""
+    r = Registry(spark, base)
+    return R.student_retention(r.enrollments, r.students, r.departments)
+
+
+def grading_leniency(spark: SparkSession, base: str) -> DataFrame:
+    """Average grades of courses and students, each adjusted for the other."""
+    return LE.grading_leniency(spark, Registry(spark, base).enrollments)
+
+
 # Graphs and learning ------------------------------------------------------------
 
 
