@@ -218,8 +218,7 @@ def enrollment_dates_as_text(spark: SparkSession, base: str) -> DataFrame:
 
 
 def student_enrollment_positions(spark: SparkSession, base: str) -> DataFrame:
-    r = Registry(spark, base)
-    return A.student_enrollment_positions(r.enrollments, r.students)
+    return A.student_enrollment_positions(Registry(spark, base).enrollments)
 
 
 def enrollments_of_student(spark: SparkSession, base: str) -> DataFrame:

@@ -50,17 +50,16 @@ def cross_department_enrollments(
 ) -> DataFrame:
     """``department, same_name, other_name`` per student department name.
 
-    Enrollments are first counted per (student, course); only those counts
-    travel through the two attribute joins.
+    The course names are looked up first, so that the enrollments move only
+    once, to their students.
     """
-    per_pair = enrollments.groupBy("student_id", "course_id").agg(F.count(F.lit(1)).alias("n"))
     s = with_department_name(students.select("student_id", "department_id"), departments)
-    rows = with_course_department(per_pair, courses, departments).withColumnRenamed("department", "course_department")
-    rows = rows.join(s.select("student_id", "department"), "student_id")
+    rows = with_course_department(enrollments.select("student_id", "course_id"), courses, departments)
+    rows = rows.withColumnRenamed("department", "course_department").join(s.select("student_id", "department"), "student_id")
     same = F.col("department").eqNullSafe(F.col("course_department"))
     return rows.groupBy("department").agg(
-        F.sum(F.when(same, F.col("n")).otherwise(0)).cast("bigint").alias("same_name"),
-        F.sum(F.when(same, 0).otherwise(F.col("n"))).cast("bigint").alias("other_name"),
+        F.count_if(same).alias("same_name"),
+        F.count_if(~same).alias("other_name"),
     )
 
 
@@ -223,16 +222,14 @@ def enrollment_dates_as_text(enrollments: DataFrame) -> DataFrame:
     return enrollments.select("enrollment_id", date_to_iso("enrollment_date").alias("enrollment_date"))
 
 
-def student_enrollment_positions(enrollments: DataFrame, students: DataFrame) -> DataFrame:
+def student_enrollment_positions(enrollments: DataFrame) -> DataFrame:
     """``student_id, position, course_id, grade``: each enrollment's place in its student's array.
 
     Positions are ranks by ``enrollment_id`` within the student, computed
     over range partitions so that a student with a very large share of all
     enrollments is numbered by many tasks, not one.
     """
-    e = enrollments.select("enrollment_id", "student_id", "course_id", "grade").join(
-        students.select("student_id"), "student_id", "left_semi"
-    )
+    e = enrollments.select("enrollment_id", "student_id", "course_id", "grade")
     return position_within(e, "student_id", "enrollment_id").select("student_id", "position", "course_id", "grade")
 
 

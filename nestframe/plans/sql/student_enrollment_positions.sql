@@ -1,4 +1,4 @@
 SELECT e.student_id,
        CAST(row_number() OVER (PARTITION BY e.student_id ORDER BY e.enrollment_id) - 1 AS INTEGER) AS position,
        e.course_id, e.grade
-FROM enrollments e WHERE e.student_id IN (SELECT student_id FROM students)
+FROM enrollments e
