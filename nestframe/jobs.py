@@ -23,6 +23,7 @@ from nestframe.plans import changes as C
 from nestframe.plans import documents as D
 from nestframe.plans import erasure as ER
 from nestframe.plans import estimates as E
+from nestframe.plans import forecast as FC
 from nestframe.plans import intake as I
 from nestframe.plans import learning as L
 from nestframe.plans import leniency as LE
@@ -565,6 +566,12 @@ def grade_prediction(spark: SparkSession, base: str) -> DataFrame:
     return L.predict_grades(Registry(spark, base).enrollments)
 
 
+def enrollment_forecast(spark: SparkSession, base: str) -> DataFrame:
+    """Expected enrollments per course and month for the coming year, and for the last one as a test."""
+    r = Registry(spark, base)
+    return FC.enrollment_forecast(r.courses, r.enrollments)
+
+
 def course_recommendation(spark: SparkSession, base: str) -> DataFrame:
     r = Registry(spark, base)
     return L.recommend_courses(r.enrollments, r.students, r.courses)

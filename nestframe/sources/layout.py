@@ -4,7 +4,8 @@
   a column; a filter on that column reads only the matching folders.
 * ``array_key_table`` writes ``(key, _id)`` pairs for the elements of a
   document array, range-partitioned and sorted by key, so Parquet min/max
-  statistics let a lookup of one key read a small part of the table.
+  statistics let a lookup of one key read a small part of the table; Bloom
+  filters do the same for lookups of ids.
 """
 
 from __future__ import annotations
@@ -46,8 +47,11 @@ def write_key_table(pairs: DataFrame, path: str, key: str = "key", partitions: i
     """Write pairs clustered by ``key``: range-partitioned on (key, _id) and sorted within files.
 
     Ranging on the id as well splits one very common key over several files
-    instead of one oversized file.
+    instead of one oversized file. The ids lie scattered over all files, where
+    minimum and maximum exclude nothing; each row group has a Bloom filter of
+    them, so a lookup of a few ids skips most groups too.
     """
     n = partitions or pairs.sparkSession.sparkContext.defaultParallelism
     clustered = pairs.repartitionByRange(n, key, "_id").sortWithinPartitions(key, "_id")
-    clustered.write.mode("errorifexists").parquet(path)
+    filters = {"parquet.bloom.filter.enabled#_id": "true", "parquet.bloom.filter.adaptive.enabled": "true"}
+    clustered.write.mode("errorifexists").options(**filters).parquet(path)

@@ -1,8 +1,10 @@
 """Plan shape: filters reach the scans, no Python evaluation, no Cartesian products, top-k without a full sort."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from nestframe import jobs
+from nestframe.sources.layout import write_key_table
 from tests.conftest import data_root
 
 
@@ -72,3 +74,13 @@ def test_fact_table_is_not_broadcast(spark):
 
 def test_extract_reads_its_table_once(spark, base):
     assert plan_text(jobs.relational_partitioned_extract(spark, base)).count("FileScan") == 1
+
+
+def test_lookup_of_scattered_ids_skips_most_files(spark, tmp_path):
+    pairs = spark.range(400_000).selectExpr("pmod(xxhash64(id), 1000) as key", "id * 7 as _id")
+    write_key_table(pairs, f"{tmp_path}/index", partitions=40)
+    ids = [7 * 40_009 * k for k in range(9)] + [5]
+    found = spark.read.parquet(f"{tmp_path}/index").filter(F.col("_id").isin(ids))
+    assert sorted(row["_id"] for row in found.collect()) == ids[:9]
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert 0 < scan.metrics().apply("numOutputRows").value() < 150_000
