@@ -68,6 +68,17 @@ def test_member_index_finds_the_same_students(spark, registry):
     assert via_index == direct
 
 
+def test_json_collections_are_compressed_and_read_back(spark):
+    from nestframe.session import fresh_work_dir
+    from nestframe.sources.collections import Store, collection_scan, collection_write
+
+    store = Store(fresh_work_dir(spark, "test-compressed"), "json")
+    collection_write(spark.createDataFrame([(1, "É"), (2, None)], "_id bigint, name string"), store, "Names")
+    found = collection_scan(spark, store, "Names")
+    assert {file.rsplit(".", 1)[-1] for file in found.inputFiles()} == {"gz"}
+    assert {tuple(row) for row in found.collect()} == {(1, "É"), (2, None)}
+
+
 def test_queries_over_inferred_documents(spark, registry):
     from nestframe.session import fresh_work_dir
     from nestframe.sources.collections import Store, collection_scan, collection_write
