@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from nestframe.functions.columns import date_to_iso
 from nestframe.operators.ranking import position_within
-from nestframe.operators.relate import associate_by_attribute, with_parameters
+from nestframe.operators.relate import associate_by_attribute, in_even_tasks, with_parameters
 from nestframe.plans.documents import with_department_name
 from nestframe.plans.queries import core_coverage, core_lists, course_sizes, enrollment_counts, with_course_department
 from nestframe.sources.collections import sql_over_collections
@@ -100,7 +100,8 @@ def instructor_reach(
 
 def student_credit_totals(students: DataFrame, enrollments: DataFrame, courses: DataFrame) -> DataFrame:
     """``student_id, enrollments, credits, courses`` for every student, zeros when none."""
-    per_pair = enrollments.groupBy("student_id", "course_id").agg(F.count(F.lit(1)).alias("n"))
+    taken = in_even_tasks(enrollments.select("student_id", "course_id"), "student_id")
+    per_pair = taken.groupBy("student_id", "course_id").agg(F.count(F.lit(1)).alias("n"))
     credited = per_pair.join(courses.select("course_id", "credits"), "course_id", "left")
     totals = credited.groupBy("student_id").agg(
         F.sum("n").cast("bigint").alias("enrollments"),
