@@ -261,9 +261,10 @@ def course_companions(enrollments: DataFrame, course_id: int) -> DataFrame:
 
     The course's students are found with a filter that reaches the scan, and
     the other enrollments are kept by a semi-join on those students; no pairs
-    of courses are formed within a student.
+    of courses are formed within a student. All enrollments of a student are in
+    one task, which counts each course once for each student.
     """
     members = enrollments.filter(F.col("course_id") == F.lit(course_id)).select("student_id")
     others = enrollments.filter(F.col("course_id") != F.lit(course_id)).select("student_id", "course_id")
-    shared = others.join(members, "student_id", "left_semi")
-    return shared.groupBy("course_id").agg(F.count_distinct("student_id").alias("shared"))
+    shared = in_even_tasks(others, "student_id").join(members, "student_id", "left_semi")
+    return shared.distinct().groupBy("course_id").agg(F.count("student_id").alias("shared"))
