@@ -5,22 +5,24 @@ course plus one of its student. An effect is the sum of what is left of its
 grades, divided by their number plus one, which draws effects with few grades
 towards zero. Without the students' effects these are linear equations for
 the courses with a symmetric positive matrix; the conjugate gradient method
-solves them in few passes over the (student, course) pairs.
+solves them in few passes over the (student, course) pairs. All pairs of a
+student are kept in one partition, so that a pass moves only sums per course.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from nestframe.plans.progress import POINTS, letter
 from nestframe.session import Steps
+from nestframe.sources.cache import cached
 
 
 def _over_students(pairs: DataFrame, value) -> DataFrame:
     """``course_id, moved``: each student's summed ``value``, divided by their grades plus one, summed over each course's grades."""
-    students = pairs.groupBy("student_id").agg((F.sum(value) / (F.sum("grades") + 1)).alias("__effect"))
-    shares = pairs.select("student_id", "course_id", "grades").join(students, "student_id")
+    student = Window.partitionBy("student_id")
+    shares = pairs.withColumn("__effect", F.sum(value).over(student) / (F.sum("grades").over(student) + 1))
     return shares.groupBy("course_id").agg(F.sum(F.col("grades") * F.col("__effect")).alias("moved"))
 
 
@@ -61,18 +63,19 @@ def grading_leniency(spark: SparkSession, enrollments: DataFrame, precision: flo
     steps = Steps(spark, "leniency")
     points = F.create_map(*[F.lit(part) for pair in POINTS.items() for part in pair])
     graded = enrollments.withColumn("__letter", letter(F.col("grade"))).filter("__letter is not null")
-    pairs = graded.groupBy("student_id", "course_id").agg(F.count("*").alias("grades"), F.sum(points[F.col("__letter")]).alias("points"))
-    pairs = steps.write(pairs, "pairs")
-    mean = pairs.agg(F.try_divide(F.sum("points"), F.sum("grades"))).first()[0] or 0.0
-    pairs = pairs.withColumn("left", F.col("points") - mean * F.col("grades"))
-    courses = _course_effects(pairs, steps, precision, passes)
+    # Dealt by student, the rows of a pair are together too.
+    dealt = graded.select("student_id", "course_id", points[F.col("__letter")].alias("points")).repartition("student_id")
+    pairs = dealt.groupBy("student_id", "course_id").agg(F.count("*").alias("grades"), F.sum("points").alias("points"))
+    with cached(pairs.sortWithinPartitions("student_id")) as pairs:
+        mean = pairs.agg(F.try_divide(F.sum("points"), F.sum("grades"))).first()[0] or 0.0
+        pairs = pairs.withColumn("left", F.col("points") - mean * F.col("grades"))
+        known = pairs.join(_course_effects(pairs, steps, precision, passes), "course_id")
 
-    def rows(kind: str, of: DataFrame, effect) -> DataFrame:
-        found = of.groupBy(F.col(f"{kind}_id").alias("id")).agg(
-            F.sum("grades").alias("grades"), (F.sum("points") / F.sum("grades")).alias("average"), (mean + effect).alias("adjusted")
-        )
-        return found.select(F.lit(kind).alias("kind"), "id", "grades", "average", "adjusted")
+        def rows(kind: str, effect) -> DataFrame:
+            found = known.groupBy(F.col(f"{kind}_id").alias("id")).agg(
+                F.sum("grades").alias("grades"), (F.sum("points") / F.sum("grades")).alias("average"), (mean + effect).alias("adjusted")
+            )
+            return found.select(F.lit(kind).alias("kind"), "id", "grades", "average", "adjusted")
 
-    known = pairs.join(courses, "course_id")
-    students = F.sum(F.col("left") - F.col("grades") * F.col("effect")) / (F.sum("grades") + 1)
-    return rows("course", known, F.first("effect")).unionByName(rows("student", known, students))
+        students = F.sum(F.col("left") - F.col("grades") * F.col("effect")) / (F.sum("grades") + 1)
+        return steps.write(rows("course", F.first("effect")).unionByName(rows("student", students)), "leniency")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from nestframe import jobs
 from nestframe.plans import reach as R
 from nestframe.plans.leniency import grading_leniency
+from nestframe.session import Steps
 from nestframe.sources.published import PublishedTable
 from tests.fixtures import COURSES, DEPARTMENTS, ENROLLMENTS, STUDENTS
 
@@ -93,3 +94,18 @@ def test_adjusted_averages_solve_the_equations(spark, seed):
 
 def test_no_grades_no_averages(spark):
     assert grading_leniency(spark, spark.createDataFrame([(1, 1, 1, "W", None)], ENROLLMENTS)).isEmpty()
+
+
+def test_leniency_leaves_grades_with_their_student_in_every_pass(spark, monkeypatch):
+    plans, write = [], Steps.write
+
+    def noted(steps, frame, name):
+        plans.append(frame._jdf.queryExecution().toString().split("== Physical Plan ==")[1])
+        return write(steps, frame, name)
+
+    monkeypatch.setattr(Steps, "write", noted)
+    rows = [(k, k % 7, k % 5, "ABC"[k % 3], None) for k in range(60)]
+    grading_leniency(spark, spark.createDataFrame(rows, ENROLLMENTS))
+    assert len(plans) > 3
+    # Grades are dealt by student once; no grouping or join asks for it again.
+    assert not [line for plan in plans for line in plan.splitlines() if "(student_id#" in line and "ENSURE_REQUIREMENTS" in line]
