@@ -38,7 +38,7 @@ def collect_ordered(
     placed = widen(placed) if widen else placed
     pairs = placed.select(F.col(key), F.struct(F.col(order_by).alias("o"), value.alias("v")).alias("__pair"))
     return pairs.groupBy(key).agg(
-        F.transform(F.array_sort(F.collect_list("__pair")), lambda p: p["v"]).alias(name)
+        F.sort_array(F.collect_list("__pair"))["v"].alias(name)
     )
 
 
@@ -51,10 +51,10 @@ def collect_in_pieces(child: DataFrame, key: str, order_by: str, value: Column,
     """
     piece = F.floor(F.col(order_by) / F.lit(width)).alias("__piece")
     pairs = child.select(F.col(key), piece, F.struct(F.col(order_by).alias("o"), value.alias("v")).alias("__pair"))
-    part = F.transform(F.array_sort(F.collect_list("__pair")), lambda p: p["v"]).alias("__part")
+    part = F.sort_array(F.collect_list("__pair"))["v"].alias("__part")
     parts = pairs.repartition(key, "__piece").groupBy(key, "__piece").agg(part)
-    ordered = F.array_sort(F.collect_list(F.struct("__piece", "__part")))
-    return parts.repartition(key).groupBy(key).agg(F.flatten(F.transform(ordered, lambda p: p["__part"])).alias(name))
+    ordered = F.sort_array(F.collect_list(F.struct("__piece", "__part")))
+    return parts.repartition(key).groupBy(key).agg(F.flatten(ordered["__part"]).alias(name))
 
 
 def _attach(
